@@ -31,3 +31,46 @@ def position(df: DataFrame, partition: str | Sequence[str], order: Sequence[Colu
     """Add a 1-based display position within ``partition`` by the given order."""
     w = Window.partitionBy(*_cols(partition)).orderBy(*order)
     return df.withColumn(out, F.row_number().over(w))
+
+
+class SortKey:
+    """One column of a total order: name, direction and NULL placement."""
+
+    def __init__(self, column: Column, name: str, descending: bool = False, nulls_first: bool | None = None):
+        self.column = column
+        self.name = name
+        self.descending = descending
+        self.nulls_first = (not descending) if nulls_first is None else nulls_first
+
+    def order(self, col: Column | None = None) -> Column:
+        c = self.column if col is None else col
+        if self.descending:
+            return c.desc_nulls_first() if self.nulls_first else c.desc_nulls_last()
+        return c.asc_nulls_first() if self.nulls_first else c.asc_nulls_last()
+
+
+def global_position(df: DataFrame, order: Sequence[SortKey], coarse: Sequence[SortKey], out: str = "rank") -> DataFrame:
+    """1-based position of every row in one total order, without a single-partition window over ``df``.
+
+    ``coarse`` must be a monotone coarsening of ``order`` (ordering by the coarse
+    keys, then by ``order`` within equal coarse keys, equals ordering by
+    ``order``). Rows are counted per coarse key, a running sum over that much
+    smaller table gives each coarse group its offset, and positions inside a
+    coarse group come from a window partitioned by the coarse key. Only the
+    count table, one row per distinct coarse key, is ever ordered in one task;
+    the coarse keys should split any large tie group (for example by id range).
+    """
+    keyed = df.withColumns({k.name: k.column for k in coarse})
+    names = [k.name for k in coarse]
+    counts = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy(*[k.order(F.col(k.name)) for k in coarse]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *[F.col(n).alias(f"_o_{n}") for n in names], F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset")
+    )
+    cond = None
+    for n in names:
+        c = F.col(n).eqNullSafe(F.col(f"_o_{n}"))
+        cond = c if cond is None else cond & c
+    joined = keyed.join(offsets, cond, "inner").drop(*[f"_o_{n}" for n in names])
+    inner = Window.partitionBy(*[F.col(n) for n in names]).orderBy(*[k.order() for k in order])
+    return joined.withColumn(out, (F.col("_offset") + F.row_number().over(inner)).cast("int")).drop("_offset", *names)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from chatrank.plans import boards
+from chatrank.plans import boards, reports
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
@@ -37,6 +37,14 @@ JOBS = {
     "group_digest_recipients": boards.group_digest_recipients,
     "group_census": boards.group_census,
     "user_census": boards.user_census,
+    "group_user_leaderboard": reports.group_user_leaderboard,
+    "global_user_rank": reports.global_user_rank,
+    "top_users_per_group": reports.top_users_per_group,
+    "nest_user_groups": reports.nest_user_groups,
+    "user_week_stats": reports.user_week_stats,
+    "user_weekly_digest": reports.user_weekly_digest,
+    "period_change": reports.period_change,
+    "group_weekly_digest": reports.group_weekly_digest,
 }
 
 

@@ -35,9 +35,7 @@ def _norm_value(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm_value(x)) for k, x in v.items())
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm_value(x)) for k, x in v.asDict().items())
+        return tuple(_norm_value(x) for x in v.values())
     if hasattr(v, "item"):
         return _norm_value(v.item())
     if isinstance(v, bool):
