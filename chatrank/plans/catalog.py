@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from chatrank.plans import boards, reports
+from chatrank.plans import boards, reports, tables_jobs
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
@@ -45,6 +45,31 @@ JOBS = {
     "user_weekly_digest": reports.user_weekly_digest,
     "period_change": reports.period_change,
     "group_weekly_digest": reports.group_weekly_digest,
+    "load_tables": tables_jobs.load_tables,
+    "route_updates": tables_jobs.route_updates,
+    "reject_banned_joins": tables_jobs.reject_banned_joins,
+    "append_messages": tables_jobs.append_messages,
+    "resolve_usernames": tables_jobs.resolve_usernames,
+    "vote_status_by_username": tables_jobs.vote_status_by_username,
+    "vote_status_by_id": tables_jobs.vote_status_by_id,
+    "lookup_entities": tables_jobs.lookup_entities,
+    "first_time_users": tables_jobs.first_time_users,
+    "inactive_groups": tables_jobs.inactive_groups,
+    "groups_due_for_poll": tables_jobs.groups_due_for_poll,
+    "assign_user_language": tables_jobs.assign_user_language,
+    "upsert_groups": tables_jobs.upsert_groups,
+    "upsert_group_profiles": tables_jobs.upsert_group_profiles,
+    "refresh_group_profiles": tables_jobs.refresh_group_profiles,
+    "upsert_user_profiles": tables_jobs.upsert_user_profiles,
+    "upsert_users": tables_jobs.upsert_users,
+    "upsert_votes": tables_jobs.upsert_votes,
+    "vote_event_outcomes": tables_jobs.vote_event_outcomes,
+    "apply_group_settings": tables_jobs.apply_group_settings,
+    "apply_user_settings": tables_jobs.apply_user_settings,
+    "apply_bans": tables_jobs.apply_bans,
+    "mark_unreachable": tables_jobs.mark_unreachable,
+    "apply_retention": tables_jobs.apply_retention,
+    "log_member_counts": tables_jobs.log_member_counts,
 }
 
 

@@ -30,8 +30,12 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    import numpy as np
+
+    if isinstance(v, np.ndarray):
         return tuple(_norm_value(x) for x in v.tolist())
+    if isinstance(v, np.generic):
+        return _norm_value(v.item())
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):
