@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from chatrank.plans import boards, reports, tables_jobs
+from chatrank.plans import boards, moderation_jobs, reports, tables_jobs
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
@@ -70,6 +70,11 @@ JOBS = {
     "mark_unreachable": tables_jobs.mark_unreachable,
     "apply_retention": tables_jobs.apply_retention,
     "log_member_counts": tables_jobs.log_member_counts,
+    "flood_windows": moderation_jobs.flood_windows,
+    "flood_filter": moderation_jobs.flood_filter,
+    "flood_filter_chain": moderation_jobs.flood_filter_chain,
+    "cooldown_filter": moderation_jobs.cooldown_filter,
+    "quota_filter": moderation_jobs.quota_filter,
 }
 
 
