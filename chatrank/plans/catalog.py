@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from chatrank.plans import boards, moderation_jobs, reports, tables_jobs
+from chatrank.plans import boards, moderation_jobs, publish, reports, streams, tables_jobs
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
@@ -48,7 +48,7 @@ JOBS = {
     "load_tables": tables_jobs.load_tables,
     "route_updates": tables_jobs.route_updates,
     "reject_banned_joins": tables_jobs.reject_banned_joins,
-    "append_messages": tables_jobs.append_messages,
+    "append_messages": publish.append_messages,
     "resolve_usernames": tables_jobs.resolve_usernames,
     "vote_status_by_username": tables_jobs.vote_status_by_username,
     "vote_status_by_id": tables_jobs.vote_status_by_id,
@@ -68,13 +68,25 @@ JOBS = {
     "apply_user_settings": tables_jobs.apply_user_settings,
     "apply_bans": tables_jobs.apply_bans,
     "mark_unreachable": tables_jobs.mark_unreachable,
-    "apply_retention": tables_jobs.apply_retention,
-    "log_member_counts": tables_jobs.log_member_counts,
+    "apply_retention": publish.apply_retention,
+    "log_member_counts": publish.log_member_counts,
     "flood_windows": moderation_jobs.flood_windows,
     "flood_filter": moderation_jobs.flood_filter,
     "flood_filter_chain": moderation_jobs.flood_filter_chain,
     "cooldown_filter": moderation_jobs.cooldown_filter,
     "quota_filter": moderation_jobs.quota_filter,
+    "publish_leaderboards": publish.publish_leaderboards,
+    "group_rank_profile": publish.group_rank_profile,
+    "dropped_from_rankings": publish.dropped_from_rankings,
+    "render_leaderboard_pages": publish.render_leaderboard_pages,
+    "render_status_cards": publish.render_status_cards,
+    "send_group_digests": publish.send_group_digests,
+    "send_user_digests": publish.send_user_digests,
+    "flood_filter_stream": streams.flood_filter_stream,
+    "cooldown_filter_stream": streams.cooldown_filter_stream,
+    "quota_filter_stream": streams.quota_filter_stream,
+    "live_leaderboard": streams.live_leaderboard,
+    "ingest_updates": streams.ingest_updates,
 }
 
 

@@ -1,0 +1,191 @@
+"""Micro-batch jobs that keep tables current: the live board and the ingest path.
+
+Both run the batch operators on each micro-batch inside ``foreachBatch`` and
+keep their state as versioned tables (``<root>/state/<name>/v=<batch id>``).
+A batch reads version ``id - 1`` and overwrites version ``id``, so a batch
+replayed after a failure recomputes the same result instead of applying its
+changes twice; the stream checkpoint records which batches are done.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import _parse_datatype_string
+
+from chatrank.functions.timeutil import ts_lit
+from chatrank.operators import maintenance, moderation, routing
+from chatrank.operators.groups import eligible_groups
+from chatrank.sources import schemas, sinks
+from chatrank.sources.tables import distinct_events
+
+PROGRESS = "_progress"
+
+
+def _version(root: str, name: str, batch_id: int) -> str:
+    return os.path.join(root, "state", name, f"v={batch_id}")
+
+
+def _write_version(df: DataFrame, root: str, name: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(_version(root, name, batch_id))
+
+
+def _record_progress(spark: SparkSession, root: str, batch_id: int, **values) -> None:
+    row = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), *[F.lit(v).alias(k) for k, v in values.items()])
+    row.coalesce(1).write.mode("append").parquet(os.path.join(root, PROGRESS))
+
+
+def last_batch(spark: SparkSession, root: str) -> int | None:
+    """Id of the last batch that finished (None before the first)."""
+    progress = sinks.read_optional(spark, os.path.join(root, PROGRESS))
+    if progress is None:
+        return None
+    row = progress.agg(F.max("batch_id").alias("b")).collect()[0]
+    return row.b
+
+
+def _previous(spark: SparkSession, root: str, name: str, batch_id: int, initial: DataFrame | None, schema) -> DataFrame:
+    b = last_batch(spark, root)
+    if b is not None and b >= batch_id:
+        b = batch_id - 1
+    if b is not None and b >= 0:
+        found = sinks.read_optional(spark, _version(root, name, b), schema)
+        if found is not None:
+            return found
+    if initial is not None:
+        return initial
+    return spark.createDataFrame([], schema)
+
+
+# ---------------------------------------------------------------- live board
+
+COUNTS_SCHEMA = "week_start timestamp, group_id long, n_messages long"
+
+
+def week_of(ts: F.Column) -> F.Column:
+    """Start of the week holding ``ts`` when weeks are (Monday 00:00, next Monday 00:00]."""
+    return F.date_trunc("week", ts - F.expr("INTERVAL 1 MICROSECOND"))
+
+
+class LiveLeaderboard:
+    """Per micro-batch: add the batch's weekly counts to the running counts and re-rank the touched weeks."""
+
+    def __init__(self, root: str, supergroups: DataFrame, as_of):
+        self.root = root
+        self.eligible = eligible_groups(supergroups, as_of).select("group_id", "lang")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        schema = _parse_datatype_string(COUNTS_SCHEMA)
+        prev = _previous(spark, self.root, "counts", batch_id, None, schema)
+        added = batch.where(F.col("message_date").isNotNull() & F.col("group_id").isNotNull()).groupBy(
+            week_of(F.col("message_date")).alias("week_start"), "group_id"
+        ).agg(F.count(F.lit(1)).alias("n_messages"))
+        merged = prev.unionByName(added).groupBy("week_start", "group_id").agg(F.sum("n_messages").alias("n_messages"))
+        _write_version(merged, self.root, "counts", batch_id)
+        counts = spark.read.parquet(_version(self.root, "counts", batch_id))
+        board = counts.join(self.eligible, "group_id", "inner")
+        ranked = board.withColumn(
+            "rank", F.rank().over(Window.partitionBy("week_start", "lang").orderBy(F.col("n_messages").desc()))
+        )
+        _write_version(ranked.select("week_start", "group_id", "lang", "n_messages", "rank"), self.root, "board", batch_id)
+        _record_progress(spark, self.root, batch_id)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        b = last_batch(spark, self.root)
+        if b is None:
+            return spark.createDataFrame([], "week_start timestamp, group_id long, lang string, n_messages long, rank int")
+        return spark.read.parquet(_version(self.root, "board", b))
+
+
+# ---------------------------------------------------------------- ingest
+
+CANDIDATE_SCHEMA = "msg_id long, group_id long, user_id long, message_date timestamp, seq long"
+
+
+class Ingest:
+    """The write path, one micro-batch at a time.
+
+    Per batch: keep the raw updates (day-partitioned, for batch repair); upsert
+    groups, group profiles, user profiles and users from all routed updates;
+    mark unsupported chats and banned re-adds unreachable; add the batch's
+    group messages to the pending candidates; decide every longest flood
+    window that the horizon (latest event time minus ``delay_seconds``) has
+    closed; append the kept messages not yet stored, partitioned by day.
+    """
+
+    def __init__(self, root: str, stored: dict[str, DataFrame], rules=moderation.DEFAULT_RULES, delay_seconds: int = 2 * 86400,
+                 bot_id: int = routing.BOT_ID):
+        self.root = root
+        self.stored = stored
+        self.rules = [tuple(r) for r in rules]
+        self.longest = max(s for _, s in self.rules)
+        self.delay = delay_seconds
+        self.bot_id = bot_id
+        self.store = os.path.join(root, "messages")
+
+    def _prev(self, spark, name, batch_id):
+        return _previous(spark, self.root, name, batch_id, self.stored[name], schemas.STORED[name])
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ups = distinct_events(batch).persist()
+        sg = self._prev(spark, "supergroups", batch_id)
+
+        raw = ups.where(F.col("chat_type") != F.lit("end_of_feed")).withColumns({"day": F.to_date("ts"), "batch": F.lit(batch_id)})
+        sinks.write_partitions(raw, os.path.join(self.root, "raw_updates"), ["day", "batch"])
+
+        empty_outcomes = spark.createDataFrame([], schemas.CHAT_OUTCOMES)
+        nxt_sg = maintenance.upsert_groups(sg, ups, self.bot_id)
+        marked = maintenance.unreachable_ids(sg, self._prev(spark, "users", batch_id), empty_outcomes, ups, self.bot_id)
+        _write_version(maintenance.mark_groups_unreachable(nxt_sg, marked), self.root, "supergroups", batch_id)
+        _write_version(maintenance.upsert_group_profiles(self._prev(spark, "supergroups_ref", batch_id), ups, sg, self.bot_id),
+                       self.root, "supergroups_ref", batch_id)
+        _write_version(maintenance.upsert_user_profiles(self._prev(spark, "users_ref", batch_id), ups, sg, self.bot_id),
+                       self.root, "users_ref", batch_id)
+        _write_version(maintenance.upsert_users(self._prev(spark, "users", batch_id), ups), self.root, "users", batch_id)
+
+        pending = _previous(spark, self.root, "pending", batch_id, None, _parse_datatype_string(CANDIDATE_SCHEMA))
+        fresh = routing.message_candidates(ups, sg, self.bot_id)
+        both = pending.unionByName(fresh.select(*pending.columns))
+        cands = both.groupBy("msg_id", "group_id").agg(F.min(F.struct("message_date", "seq", "user_id")).alias("w")).select(
+            "msg_id", "group_id", F.col("w.user_id").alias("user_id"), F.col("w.message_date").alias("message_date"),
+            F.col("w.seq").alias("seq"),
+        )
+        latest = ups.agg(F.max("ts").alias("m")).collect()[0].m
+        prev_latest = self._latest_seen(spark, batch_id)
+        seen = max([t for t in (latest, prev_latest) if t is not None], default=None)
+        if seen is None:
+            horizon_ok = F.lit(False)
+        else:
+            end = (moderation.window_index(F.col("message_date"), self.longest) + 1) * F.lit(self.longest)
+            horizon_ok = end <= F.unix_seconds(ts_lit(seen)) - F.lit(self.delay)
+        cands = cands.withColumn("_closed", horizon_ok)
+        closed = cands.where("_closed").drop("_closed")
+        _write_version(cands.where(~F.col("_closed")).drop("_closed"), self.root, "pending", batch_id)
+
+        kept = moderation.flood_filter_chain(closed.select("msg_id", "group_id", "user_id", "message_date"), self.rules)
+        stored_keys = self.stored["messages"].select("msg_id", "group_id")
+        earlier = sinks.read_optional(spark, self.store)
+        new = kept.join(stored_keys, ["msg_id", "group_id"], "left_anti")
+        if earlier is not None:
+            new = new.join(earlier.where(F.col("batch") < batch_id).select("msg_id", "group_id"), ["msg_id", "group_id"], "left_anti")
+        sinks.write_partitions(
+            new.withColumns({"day": F.to_date("message_date"), "batch": F.lit(batch_id)}), self.store, ["day", "batch"]
+        )
+        _record_progress(spark, self.root, batch_id, latest_seen=seen)
+        ups.unpersist()
+
+    def _latest_seen(self, spark: SparkSession, batch_id: int):
+        progress = sinks.read_optional(spark, os.path.join(self.root, PROGRESS))
+        if progress is None:
+            return None
+        return progress.where(F.col("batch_id") < batch_id).agg(F.max("latest_seen").alias("m")).collect()[0].m
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        stored = sinks.read_optional(spark, self.store)
+        if stored is None:
+            return spark.createDataFrame([], "msg_id long, group_id long, user_id long, message_date timestamp")
+        return stored.select("msg_id", "group_id", "user_id", "message_date")
