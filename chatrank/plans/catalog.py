@@ -41,7 +41,7 @@ JOBS = {
     "global_user_rank": reports.global_user_rank,
     "top_users_per_group": reports.top_users_per_group,
     "nest_user_groups": reports.nest_user_groups,
-    "user_week_stats": reports.user_week_stats,
+    "user_week_stats": publish.user_week_stats,
     "user_weekly_digest": reports.user_weekly_digest,
     "period_change": reports.period_change,
     "group_weekly_digest": reports.group_weekly_digest,
@@ -67,7 +67,7 @@ JOBS = {
     "apply_group_settings": tables_jobs.apply_group_settings,
     "apply_user_settings": tables_jobs.apply_user_settings,
     "apply_bans": tables_jobs.apply_bans,
-    "mark_unreachable": tables_jobs.mark_unreachable,
+    "mark_unreachable": publish.mark_unreachable,
     "apply_retention": publish.apply_retention,
     "log_member_counts": publish.log_member_counts,
     "flood_windows": moderation_jobs.flood_windows,

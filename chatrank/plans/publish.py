@@ -140,3 +140,24 @@ def apply_retention(spark: SparkSession, tables_dir: str, as_of="2025-02-10 00:0
     path = sinks.write_snapshot(kept, base, "messages", as_of)
     sinks.write_snapshot(maintenance.apply_retention(t.members, "updated_date", as_of), base, "members", as_of)
     return spark.read.parquet(path)
+
+
+def mark_unreachable(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Mark unreachable groups and blocked users as new snapshots of supergroups and users; returns the ids marked."""
+    t = Tables(spark, tables_dir)
+    base = _root(spark, root, "reachability")
+    ids_path = sinks.write_snapshot(
+        maintenance.unreachable_ids(t.supergroups, t.users, t.chat_outcomes, t.updates), base, "unreachable_ids",
+        dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+    )
+    ids = spark.read.parquet(ids_path)
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    sinks.write_snapshot(maintenance.mark_groups_unreachable(t.supergroups, ids), base, "supergroups", now)
+    sinks.write_snapshot(maintenance.mark_users_blocked(t.users, ids), base, "users", now)
+    return ids.select("id", "kind")
+
+
+def user_week_stats(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Store the weekly user statistics keyed by user id (with compute time) and return them."""
+    stored = user_week_stats_snapshot(spark, tables_dir, as_of, root)
+    return stored.select("user_id", "lang", "n_messages", "n_groups", "global_rank", "groups")
