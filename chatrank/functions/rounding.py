@@ -68,3 +68,30 @@ def percent_change(diff: Column, old: Column) -> Column:
     )
     hundredths = F.when(exact & odd, tie_result).otherwise(floor_div(t + 1, F.lit(2)))
     return F.when(o.isNotNull() & (o != 0) & diff.isNotNull(), hundredths.cast("double") / F.lit(100.0))
+
+
+def with_percent_change(df, new: str, old: str, out: str):
+    """Add ``out`` = percent_change(new - old, old), staging the integer parts as columns.
+
+    The staged columns keep each generated expression small (a single nested
+    expression per percent column exceeds the generated-method size limit when
+    several are computed in one projection).
+    """
+    n, o = F.col(new).cast("long"), F.col(old).cast("long")
+    sign = F.when(o < 0, F.lit(-1)).otherwise(F.lit(1)).cast("long")
+    tmp = {"_pc_den": o * sign, "_pc_num": (n - o) * F.lit(20000) * sign}
+    df = df.withColumns(tmp)
+    den, num = F.col("_pc_den"), F.col("_pc_num")
+    safe_den = F.when(den > 0, den)
+    df = df.withColumns({"_pc_t": floor_div(num, safe_den), "_pc_exact": F.pmod(num, safe_den) == 0})
+    t = F.col("_pc_t")
+    df = df.withColumns({"_pc_half": floor_div(t, F.lit(2)), "_pc_odd": F.pmod(t, F.lit(2)) == 1, "_pc_dir": _tie_direction(t)})
+    half, direction = F.col("_pc_half"), F.col("_pc_dir")
+    tie = (
+        F.when(direction > 0, half + 1)
+        .when(direction < 0, half)
+        .otherwise(F.when(F.pmod(half, F.lit(2)) == 0, half).otherwise(half + 1))
+    )
+    hundredths = F.when(F.col("_pc_exact") & F.col("_pc_odd"), tie).otherwise(floor_div(t + 1, F.lit(2)))
+    value = F.when(o.isNotNull() & (o != 0) & n.isNotNull(), hundredths.cast("double") / F.lit(100.0))
+    return df.withColumn(out, value).drop(*tmp, "_pc_t", "_pc_exact", "_pc_half", "_pc_odd", "_pc_dir")

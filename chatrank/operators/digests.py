@@ -12,12 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatrank.functions.ranking import rank_desc
-from chatrank.functions.rounding import percent_change
-from chatrank.functions.timeutil import DEFAULT_AS_OF, any_period, in_period, to_datetime
+from chatrank.functions.rounding import percent_change, with_percent_change
+from chatrank.functions.timeutil import DEFAULT_AS_OF, any_period, in_period, to_datetime, ts_lit
 from chatrank.operators import activity, boards
 from chatrank.operators.groups import eligible_groups, group_digest_recipients
 
@@ -35,10 +34,35 @@ def period_change(messages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def _rank_nonzero(values: DataFrame, value: str, eligible: DataFrame, out: str) -> DataFrame:
-    """Regional rank of eligible groups with a nonzero ``value``."""
-    board = values.where(F.col(value) != 0).join(eligible, "group_id", "inner")
-    return rank_desc(board, value, "lang", out).select("group_id", out)
+METRICS = ("msgs_new", "msgs_old", "users_new", "users_old", "members_new", "members_old")
+
+
+def _members_new_old(members: DataFrame, as_of, old_as_of) -> DataFrame:
+    """Latest snapshot at or before ``as_of`` and at or before ``old_as_of`` per group, in one aggregate."""
+    valid = members.where(
+        F.col("group_id").isNotNull() & F.col("amount").isNotNull() & F.col("updated_date").isNotNull()
+        & (F.col("updated_date") <= ts_lit(as_of))
+    )
+    snap = F.struct("updated_date", "amount")
+    agg = valid.groupBy("group_id").agg(
+        F.max(snap).alias("_n"), F.max(F.when(F.col("updated_date") <= ts_lit(old_as_of), snap)).alias("_o")
+    )
+    return agg.select("group_id", F.col("_n.amount").alias("members_new"), F.col("_o.amount").alias("members_old"))
+
+
+def _regional_ranks(values: DataFrame, eligible: DataFrame) -> DataFrame:
+    """Rank of every metric among eligible groups of the same region with a nonzero value (0 otherwise).
+
+    All six ranks are windows over one table partitioned by region; nonzero
+    values order first, so a group's rank counts only nonzero competitors.
+    """
+    board = eligible.join(values, "group_id", "inner")
+    ranks = {}
+    for m in METRICS:
+        v = F.coalesce(F.col(m), F.lit(0))
+        w = Window.partitionBy("lang").orderBy((v != 0).desc(), v.desc())
+        ranks[m.replace("_new", "_rank_new").replace("_old", "_rank_old")] = F.when(v != 0, F.rank().over(w)).otherwise(F.lit(0))
+    return board.select("group_id", *[c.alias(n) for n, c in ranks.items()])
 
 
 def group_weekly_digest(
@@ -56,8 +80,8 @@ def group_weekly_digest(
         F.count_if((F.col("n_trailing") > 0) & F.col("user_id").isNotNull()).alias("users_new"),
         F.count_if((F.col("n_prior") > 0) & F.col("user_id").isNotNull()).alias("users_old"),
     )
-    members_new = boards.members_as_of(members, as_of).select("group_id", F.col("amount").alias("members_new"))
-    members_old = boards.members_as_of(members, old_as_of).select("group_id", F.col("amount").alias("members_old"))
+    values = activity_counts.join(_members_new_old(members, as_of, old_as_of), "group_id", "full")
+    ranks = _regional_ranks(values, eligible)
     votes_new = boards.votes_leaderboard(votes, supergroups, as_of, m, cutoff=as_of).select(
         "group_id", F.col("mean_vote").alias("votes_mean_new"), F.col("n_votes").alias("votes_count_new"),
         F.col("rank").alias("votes_rank_new"),
@@ -66,16 +90,8 @@ def group_weekly_digest(
         "group_id", F.col("mean_vote").alias("votes_mean_old"), F.col("n_votes").alias("votes_count_old"),
         F.col("rank").alias("votes_rank_old"),
     )
-    ranks = [
-        _rank_nonzero(activity_counts, "msgs_new", eligible, "msgs_rank_new"),
-        _rank_nonzero(activity_counts, "msgs_old", eligible, "msgs_rank_old"),
-        _rank_nonzero(activity_counts, "users_new", eligible, "users_rank_new"),
-        _rank_nonzero(activity_counts, "users_old", eligible, "users_rank_old"),
-        _rank_nonzero(members_new, "members_new", eligible, "members_rank_new"),
-        _rank_nonzero(members_old, "members_old", eligible, "members_rank_old"),
-    ]
     out = recipients
-    for part in [activity_counts, members_new, members_old, votes_new, votes_old, *ranks]:
+    for part in [values, ranks, votes_new, votes_old]:
         out = out.join(part, "group_id", "left")
 
     zero = {
@@ -86,15 +102,17 @@ def group_weekly_digest(
         "votes_rank_new": "int", "votes_rank_old": "int", "users_rank_new": "int", "users_rank_old": "int",
     }
     out = out.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast(t) for c, t in zero.items()})
-
-    def change(name: str, kind: str):
-        new, old = F.col(f"{name}_new"), F.col(f"{name}_old")
-        return [(new - old).cast(kind).alias(f"{name}_diff"), percent_change(new - old, old).alias(f"{name}_pct")]
-
+    out = out.withColumns({
+        "msgs_diff": (F.col("msgs_new") - F.col("msgs_old")).cast("long"),
+        "members_diff": (F.col("members_new") - F.col("members_old")).cast("int"),
+        "users_diff": (F.col("users_new") - F.col("users_old")).cast("long"),
+    })
+    for name in ("msgs", "members", "users"):
+        out = with_percent_change(out, f"{name}_new", f"{name}_old", f"{name}_pct")
     return out.select(
         "group_id", "lang", "last_date",
-        "msgs_new", "msgs_old", "msgs_rank_new", "msgs_rank_old", *change("msgs", "long"),
-        "members_new", "members_old", "members_rank_new", "members_rank_old", *change("members", "int"),
+        "msgs_new", "msgs_old", "msgs_rank_new", "msgs_rank_old", "msgs_diff", "msgs_pct",
+        "members_new", "members_old", "members_rank_new", "members_rank_old", "members_diff", "members_pct",
         "votes_mean_new", "votes_mean_old", "votes_count_new", "votes_count_old", "votes_rank_new", "votes_rank_old",
-        "users_new", "users_old", "users_rank_new", "users_rank_old", *change("users", "long"),
+        "users_new", "users_old", "users_rank_new", "users_rank_old", "users_diff", "users_pct",
     )

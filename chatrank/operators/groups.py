@@ -11,8 +11,8 @@ from chatrank.functions.timeutil import DEFAULT_AS_OF, to_datetime, ts_lit
 
 
 def is_true(col: str) -> F.Column:
-    """A nullable boolean column where NULL counts as false."""
-    return F.coalesce(F.col(col), F.lit(False))
+    """A nullable boolean column where NULL counts as false (a null-safe equality, pushed into Parquet scans)."""
+    return F.col(col).eqNullSafe(F.lit(True))
 
 
 def eligibility(as_of: str | dt.datetime = DEFAULT_AS_OF) -> F.Column:
