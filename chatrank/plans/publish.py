@@ -38,12 +38,21 @@ def publish_leaderboards(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_
 
 
 def group_rank_profile(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, m: int = 10, root: str | None = None) -> DataFrame:
-    """Store each ranked group's profile keyed and sorted by group id, as a new snapshot."""
+    """Store each ranked group's profile keyed and sorted by group id, as a new snapshot.
+
+    The groups that were in the previous snapshot but are not in this one are
+    stored beside it (``rank_profile_dropped``), so their cached lookups can be
+    removed; the new snapshot then becomes the one readers take.
+    """
     t = Tables(spark, tables_dir)
     profile = profiles.group_rank_profile(t.messages, t.members, t.votes, t.supergroups, as_of, m)
     base = _root(spark, root, "rank_profiles")
+    previous = sinks.read_latest_snapshot(spark, base, "rank_profile")
     path = sinks.write_snapshot(profile, base, "rank_profile", as_of, sort_by=["group_id"])
-    return spark.read.parquet(path)
+    current = spark.read.parquet(path)
+    if previous is not None:
+        sinks.write_snapshot(profiles.dropped_from_rankings(previous, current), base, "rank_profile_dropped", as_of)
+    return current
 
 
 def dropped_from_rankings(

@@ -62,3 +62,13 @@ def test_every_published_group_on_one_page(spark, sf001):
         lines[(p.board, p.lang)] = lines.get((p.board, p.lang), 0) + len(p.text.split("\n")) - 1
         assert 1 <= p.page <= p.n_pages
     assert {(r.board, r.lang): r.n for r in rows} == lines
+
+
+def test_rank_profile_reports_dropped_groups(spark, sf0001, tmp_path):
+    root = str(tmp_path)
+    early = publish.group_rank_profile(spark, sf0001, as_of="2025-02-09 12:00:00", root=root)
+    late = publish.group_rank_profile(spark, sf0001, as_of="2025-02-16 12:00:00", root=root)
+    dropped = sinks.read_latest_snapshot(spark, root, "rank_profile_dropped")
+    want = {r.group_id for r in early.collect()} - {r.group_id for r in late.collect()}
+    assert {r.group_id for r in dropped.collect()} == want
+    assert "as_of=2025-02-16T12-00-00" in sinks.latest_snapshot_path(spark, root, "rank_profile")
