@@ -247,3 +247,27 @@ def board_page(
     badged = with_badges(paged, as_of)
     named = with_display_names(badged, supergroups_ref)
     return named.select("group_id", "rank", "position", "n_messages", "is_nsfw", "is_new", "title", "username")
+
+
+def group_growth_board(members: DataFrame, supergroups: DataFrame, as_of=DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """Eligible groups ranked per region by member growth over the last ``days`` days.
+
+    Growth is the latest snapshot at or before ``as_of`` minus the latest at or
+    before ``as_of - days``; both come from one aggregate over the snapshot
+    history, and groups need both snapshots.
+    """
+    before = to_datetime(as_of) - dt.timedelta(days=days)
+    valid = members.where(
+        F.col("group_id").isNotNull() & F.col("amount").isNotNull() & F.col("updated_date").isNotNull()
+        & (F.col("updated_date") <= ts_lit(as_of))
+    )
+    snap = F.struct("updated_date", "amount")
+    both = valid.groupBy("group_id").agg(
+        F.max(snap).alias("_n"), F.max(F.when(F.col("updated_date") <= ts_lit(before), snap)).alias("_o")
+    ).where(F.col("_o").isNotNull())
+    growth = both.select(
+        "group_id", F.col("_n.amount").alias("members_now"), F.col("_o.amount").alias("members_before"),
+        (F.col("_n.amount") - F.col("_o.amount")).alias("growth"),
+    )
+    board = growth.join(eligible_groups(supergroups, as_of).select("group_id", "lang"), "group_id", "inner")
+    return rank_desc(board, "growth", "lang").select("group_id", "lang", "members_now", "members_before", "growth", "rank")

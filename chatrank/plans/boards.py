@@ -152,3 +152,9 @@ def group_census(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> D
 def user_census(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Private users per region: all, reachable, recently active."""
     return groups.user_census(Tables(spark, tables_dir).users, as_of)
+
+
+def group_growth_board(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """Eligible groups ranked per region by member growth over the last week."""
+    t = Tables(spark, tables_dir)
+    return boards.group_growth_board(t.members, t.supergroups, as_of, days)

@@ -37,6 +37,7 @@ JOBS = {
     "group_digest_recipients": boards.group_digest_recipients,
     "group_census": boards.group_census,
     "user_census": boards.user_census,
+    "group_growth_board": boards.group_growth_board,
     "group_user_leaderboard": reports.group_user_leaderboard,
     "global_user_rank": reports.global_user_rank,
     "top_users_per_group": reports.top_users_per_group,
