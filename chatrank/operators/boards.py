@@ -51,9 +51,9 @@ def active_users_leaderboard(messages: DataFrame, supergroups: DataFrame, as_of=
 
 
 # Relative standard deviation of the group-level sketch. Each group's
-# HyperLogLog++ buffer is about 3 KiB at this setting, which keeps the
-# aggregation buffer small when a task sees many groups.
-GROUP_SKETCH_RSD = 0.02
+# HyperLogLog++ buffer is about 12 KiB at this setting (2^14 registers): exact
+# enough below 20 senders, and still a fixed size per group however large.
+GROUP_SKETCH_RSD = 0.01
 # Regions are few, so the region-level sketch can afford a finer setting.
 REGION_SKETCH_RSD = 0.005
 
