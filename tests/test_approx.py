@@ -10,6 +10,8 @@ from chatrank.plans import boards
 @pytest.mark.parametrize("sf", ["sf0.01", "sf0.1", "odd"])
 def test_group_sketch_within_bounds(spark, data_root, sf):
     d = os.path.join(data_root, sf)
+    if not os.path.isdir(d):
+        pytest.skip(f"no {sf} tables")
     exact = {r.group_id: r.n_users for r in boards.active_users_leaderboard(spark, d).collect()}
     approx = {r.group_id: r.n_users for r in boards.active_users_leaderboard_approx(spark, d).collect()}
     assert set(exact) == set(approx)
