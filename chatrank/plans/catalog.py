@@ -88,6 +88,7 @@ JOBS = {
     "quota_filter_stream": streams.quota_filter_stream,
     "live_leaderboard": streams.live_leaderboard,
     "ingest_updates": streams.ingest_updates,
+    "flood_windows_stream": streams.flood_windows_stream,
 }
 
 

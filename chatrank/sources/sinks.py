@@ -127,3 +127,15 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def lookup_latest(spark: SparkSession, root: str, name: str, requests: DataFrame, key: list[str]) -> DataFrame | None:
+    """Rows of the newest snapshot of ``name`` whose key appears in ``requests`` (a semi join).
+
+    Snapshots written with ``sort_by=key`` keep each key in one file's row
+    groups, so the semi join reads little beyond the requested keys.
+    """
+    snapshot = read_latest_snapshot(spark, root, name)
+    if snapshot is None:
+        return None
+    return snapshot.join(requests.select(*key).distinct(), key, "left_semi")

@@ -1,5 +1,7 @@
 """Streams read the whole feed in several micro-batches, restart once, and equal the batch results."""
 
+from pyspark.sql import functions as F
+
 from chatrank.operators import moderation, routing, sequential
 from chatrank.plans import streams
 from chatrank.sources.tables import Tables
@@ -32,3 +34,23 @@ def test_ingest_rerun_of_stream_keeps_one_copy(spark, sf0001, tmp_path):
     cands = routing.message_candidates(t.updates, t.supergroups).select("msg_id", "group_id", "user_id", "message_date")
     want = rows(moderation.flood_filter_chain(cands).join(t.messages.select("msg_id", "group_id"), ["msg_id", "group_id"], "left_anti"))
     assert first == want
+
+
+def test_flood_windows_stream_equals_batch(spark, sf001):
+    t = Tables(spark, sf001)
+    distinct = t.updates.dropDuplicates(["seq"])
+    msgs = distinct.where(routing.route(distinct) == "group_message").select(
+        "msg_id", F.col("chat_id").alias("group_id"), "user_id", F.col("ts").alias("message_date"))
+    assert rows(streams.flood_windows_stream(spark, sf001)) == rows(moderation.flood_windows(msgs))
+
+
+def test_snapshot_lookup_by_key(spark, sf0001, tmp_path):
+    from chatrank.plans import publish
+    from chatrank.sources import sinks
+
+    root = str(tmp_path)
+    profile = publish.group_rank_profile(spark, sf0001, root=root)
+    wanted = profile.select("group_id").limit(3)
+    keys = {r.group_id for r in wanted.collect()}
+    found = sinks.lookup_latest(spark, root, "rank_profile", spark.createDataFrame([(k,) for k in keys] + [(1,)], "group_id long"), ["group_id"])
+    assert {r.group_id for r in found.collect()} == keys
