@@ -32,8 +32,12 @@ def _typed(name: str, schema) -> F.Column:
 
 # ---------------------------------------------------------------- groups
 
-def upsert_groups(supergroups: DataFrame, updates: DataFrame, bot_id: int = routing.BOT_ID) -> DataFrame:
-    """Insert newly seen groups and move last activity of known ones, from dimension updates."""
+def upsert_groups(supergroups: DataFrame, updates: DataFrame, bot_id: int = routing.BOT_ID, late_safe: bool = False) -> DataFrame:
+    """Insert newly seen groups and move last activity of known ones, from dimension updates.
+
+    With ``late_safe`` (changes applied batch by batch, possibly late), last
+    activity only moves forward.
+    """
     dims = routing.dimension_updates(updates, supergroups, bot_id)
     seen = dims.groupBy(F.col("chat_id").alias("group_id")).agg(
         F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.lit(True).alias("_seen")
@@ -52,20 +56,27 @@ def upsert_groups(supergroups: DataFrame, updates: DataFrame, bot_id: int = rout
         "banned_until": F.col("banned_until"),
         "ban_reason": F.col("ban_reason"),
         "bot_inside": F.when(seen_now, F.lit(True)).otherwise(F.col("bot_inside")),
-        "last_date": F.when(seen_now, F.col("_last")).otherwise(F.col("last_date")),
+        "last_date": F.when(seen_now, F.greatest(F.col("_last"), F.col("last_date")) if late_safe else F.col("_last"))
+        .otherwise(F.col("last_date")),
         "category": F.col("category"),
     }
     return j.select(*[out[c].alias(c) for c in GROUP_COLUMNS])
 
 
-def upsert_group_profiles(supergroups_ref: DataFrame, updates: DataFrame, supergroups: DataFrame, bot_id: int = routing.BOT_ID) -> DataFrame:
-    """Latest title, handle and time per group from dimension updates replace the stored profile."""
+def upsert_group_profiles(supergroups_ref: DataFrame, updates: DataFrame, supergroups: DataFrame, bot_id: int = routing.BOT_ID,
+                          late_safe: bool = False) -> DataFrame:
+    """Latest title, handle and time per group from dimension updates replace the stored profile.
+
+    With ``late_safe``, an update older than the stored profile's time is skipped.
+    """
     dims = routing.dimension_updates(updates, supergroups, bot_id)
     latest = dims.groupBy(F.col("chat_id").alias("group_id")).agg(
         F.max(F.struct("ts", "seq", "chat_title", "chat_username")).alias("_u")
     )
     j = supergroups_ref.join(latest, "group_id", "full")
     has = F.col("_u").isNotNull()
+    if late_safe:
+        has = has & (F.col("message_date").isNull() | (F.col("_u.ts") >= F.col("message_date")))
     return j.select(
         "group_id",
         F.when(has, F.col("_u.chat_title")).otherwise(F.col("title")).alias("title"),
@@ -176,6 +187,23 @@ def unreachable_ids(
     return groups.unionByName(users_marked)
 
 
+def reachability_by_latest(supergroups: DataFrame, updates: DataFrame, bot_id: int = routing.BOT_ID) -> DataFrame:
+    """Set ``bot_inside`` from each chat's latest event: false after an unsupported update or a
+    rejected bot re-add, true after a dimension update (which the upsert applies)."""
+    distinct = routing.routed_updates(updates)
+    rejected = routing.rejected_seqs(updates, supergroups, bot_id).select("seq", F.lit(True).alias("_rej"))
+    events = distinct.join(rejected, "seq", "left")
+    marks = events.where((F.col("route") == "unsupported") | F.col("_rej").isNotNull())
+    last_mark = marks.groupBy(F.col("chat_id").alias("group_id")).agg(F.max(F.struct("ts", "seq")).alias("_m"))
+    dims = routing.dimension_updates(updates, supergroups, bot_id)
+    last_dim = dims.groupBy(F.col("chat_id").alias("group_id")).agg(F.max(F.struct("ts", "seq")).alias("_d"))
+    j = supergroups.join(last_mark, "group_id", "left").join(last_dim, "group_id", "left")
+    out_now = F.col("_m").isNotNull() & (F.col("_d").isNull() | (F.col("_m") > F.col("_d")))
+    return j.select(
+        *[(F.when(out_now, F.lit(False)).otherwise(F.col(c)) if c == "bot_inside" else F.col(c)).alias(c) for c in GROUP_COLUMNS]
+    )
+
+
 def mark_groups_unreachable(supergroups: DataFrame, ids: DataFrame) -> DataFrame:
     """Next supergroups: ``bot_inside`` false for the marked group ids."""
     marked = ids.where(F.col("kind") == "group").select(F.col("id").alias("group_id"), F.lit(True).alias("_m")).distinct()
@@ -196,8 +224,12 @@ def mark_users_blocked(users: DataFrame, ids: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- users
 
-def upsert_user_profiles(users_ref: DataFrame, updates: DataFrame, supergroups: DataFrame, bot_id: int = routing.BOT_ID) -> DataFrame:
-    """Latest names, handle and time per sender win (even NULL); the client language keeps its last non-NULL value."""
+def upsert_user_profiles(users_ref: DataFrame, updates: DataFrame, supergroups: DataFrame, bot_id: int = routing.BOT_ID,
+                         late_safe: bool = False) -> DataFrame:
+    """Latest names, handle and time per sender win (even NULL); the client language keeps its last non-NULL value.
+
+    With ``late_safe``, updates older than the stored profile's time are skipped.
+    """
     dims = routing.dimension_updates(updates, supergroups, bot_id).where(F.col("user_id").isNotNull())
     latest = dims.groupBy("user_id").agg(
         F.max(F.struct("ts", "seq", "first_name", "last_name", "username")).alias("_u"),
@@ -205,23 +237,36 @@ def upsert_user_profiles(users_ref: DataFrame, updates: DataFrame, supergroups:
     )
     j = users_ref.join(latest, "user_id", "full")
     has = F.col("_u").isNotNull()
+    lang_new = F.col("_l.language_code")
+    if late_safe:
+        has = has & _not_older(F.col("_u.ts"))
+        lang_new = F.when(_not_older(F.col("_l.ts")), lang_new)
     return j.select(
         "user_id",
         F.when(has, F.col("_u.first_name")).otherwise(F.col("name")).alias("name"),
         F.when(has, F.col("_u.last_name")).otherwise(F.col("last_name")).alias("last_name"),
         F.when(has, F.col("_u.username")).otherwise(F.col("username")).alias("username"),
-        F.coalesce(F.col("_l.language_code"), F.col("tg_lang")).alias("tg_lang"),
+        F.coalesce(lang_new, F.col("tg_lang")).alias("tg_lang"),
         F.when(has, F.col("_u.ts")).otherwise(F.col("message_date")).alias("message_date"),
     )
 
 
+def _not_older(ts: F.Column) -> F.Column:
+    """The change's time is not before the stored row's ``message_date`` (or the row has none)."""
+    return F.col("message_date").isNull() | (ts >= F.col("message_date"))
+
+
 def user_languages(users_ref: DataFrame) -> DataFrame:
     """Display language of every known sender from the client language tag."""
     return users_ref.select("user_id", "tg_lang", display_language(F.col("tg_lang")).alias("lang"))
 
 
-def upsert_users(users: DataFrame, updates: DataFrame) -> DataFrame:
-    """Insert first-time private users with a guessed language and refresh returning ones."""
+def upsert_users(users: DataFrame, updates: DataFrame, late_safe: bool = False) -> DataFrame:
+    """Insert first-time private users with a guessed language and refresh returning ones.
+
+    With ``late_safe``, the last private message time only moves forward and an
+    older client language does not replace the stored one.
+    """
     private = distinct_events(updates).where((F.col("chat_type") == "private") & F.col("user_id").isNotNull())
     seen = private.groupBy("user_id").agg(
         F.min(F.struct("ts", "seq", "language_code")).alias("_first"),
@@ -238,13 +283,21 @@ def upsert_users(users: DataFrame, updates: DataFrame) -> DataFrame:
         "user_id": F.col("user_id"),
         "lang": F.when(known, F.col("lang")).otherwise(guessed),
         "region": F.when(known, F.col("region")).otherwise(guessed),
-        "tg_lang": F.when(seen_now, F.coalesce(F.col("_l.language_code"), F.col("tg_lang"))).otherwise(F.col("tg_lang")),
+        "tg_lang": F.when(
+            seen_now,
+            F.coalesce(
+                F.when(F.col("message_date").isNull() | (F.col("_l.ts") >= F.col("message_date")), F.col("_l.language_code"))
+                if late_safe else F.col("_l.language_code"),
+                F.col("tg_lang"),
+            ),
+        ).otherwise(F.col("tg_lang")),
         "bot_blocked": F.when(seen_now, F.lit(False)).otherwise(F.col("bot_blocked")),
         "banned_on": F.col("banned_on"),
         "banned_until": F.col("banned_until"),
         "weekly_own_digest": F.when(known, F.col("weekly_own_digest")).otherwise(F.lit(True)),
         "weekly_groups_digest": F.col("weekly_groups_digest"),
-        "message_date": F.when(seen_now, F.col("_last_ts")).otherwise(F.col("message_date")),
+        "message_date": F.when(seen_now, F.greatest(F.col("_last_ts"), F.col("message_date")) if late_safe else F.col("_last_ts"))
+        .otherwise(F.col("message_date")),
         "registered_at": F.when(known, F.col("registered_at")).otherwise(F.col("_first.ts")),
     }
     return j.select(*[out[c].alias(c) for c in USER_COLUMNS])

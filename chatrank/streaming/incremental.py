@@ -100,6 +100,78 @@ class LiveLeaderboard:
         return spark.read.parquet(_version(self.root, "board", b))
 
 
+# ---------------------------------------------------------------- bucketed dimension state
+
+class BucketedState:
+    """A keyed table kept as hash buckets, where each batch rewrites only the buckets it touches.
+
+    Layout: ``<root>/state/<name>/v=<batch id>/bucket=<k>/`` holds the full
+    contents of bucket k as of that batch, and a manifest records which
+    buckets each batch wrote. The current contents of a bucket are its latest
+    version written by an earlier batch, or the initial table's rows of that
+    bucket. A replayed batch rewrites its own version, so replays are
+    idempotent, and a micro-batch costs the size of the buckets its keys fall
+    in, not the size of the table.
+    """
+
+    def __init__(self, root: str, name: str, key: str, initial: DataFrame, buckets: int = 64):
+        self.base = os.path.join(root, "state", name)
+        self.key = key
+        self.initial = initial
+        self.columns = initial.columns
+        self.buckets = buckets
+
+    def bucket_of(self, col: str | None = None) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets))
+
+    def _latest_versions(self, spark: SparkSession, batch_id: int) -> dict[int, int]:
+        manifest = sinks.read_optional(spark, os.path.join(self.base, "_buckets"))
+        if manifest is None:
+            return {}
+        rows = manifest.where(F.col("version") < batch_id).groupBy("bucket").agg(F.max("version").alias("v")).collect()
+        return {r.bucket: r.v for r in rows}
+
+    def read(self, spark: SparkSession, batch_id: int, buckets: list[int] | None = None) -> DataFrame:
+        """Contents of the given buckets (all when None) as of the start of ``batch_id``."""
+        wanted = list(range(self.buckets)) if buckets is None else sorted(set(buckets))
+        versions = self._latest_versions(spark, batch_id)
+        paths = [os.path.join(self.base, f"v={versions[b]}", f"bucket={b}") for b in wanted if b in versions]
+        untouched = [b for b in wanted if b not in versions]
+        parts = []
+        if untouched:
+            parts.append(self.initial.where(self.bucket_of().isin(untouched)))
+        if paths:
+            parts.append(spark.read.schema(self.initial.schema).parquet(*paths).select(*self.columns))
+        if not parts:
+            return spark.createDataFrame([], self.initial.schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def write(self, df: DataFrame, batch_id: int, buckets: list[int]) -> None:
+        """Store the full next contents of ``buckets`` as this batch's version."""
+        spark = df.sparkSession
+        if not buckets:
+            return
+        target = os.path.join(self.base, f"v={batch_id}")
+        df.select(*self.columns).withColumn("bucket", self.bucket_of()).write.mode("overwrite").partitionBy("bucket").parquet(target)
+        stored = sinks.read_optional(spark, target)
+        # A touched bucket left with no rows has no folder; it keeps pointing to
+        # its earlier version, which cannot hold rows the batch removed, since
+        # upserts never remove rows.
+        written = set() if stored is None else {r.bucket for r in stored.select("bucket").distinct().collect()}
+        pairs = [(int(b), int(batch_id)) for b in sorted(set(buckets) & written)]
+        if pairs:
+            record = spark.createDataFrame(pairs, "bucket int, version long")
+            record.coalesce(1).write.mode("append").parquet(os.path.join(self.base, "_buckets"))
+
+    def touched(self, keys: DataFrame, col: str) -> list[int]:
+        """Buckets of the non-NULL keys in ``keys[col]`` (at most ``buckets`` values)."""
+        rows = keys.where(F.col(col).isNotNull()).select(self.bucket_of(col).alias("b")).distinct().collect()
+        return [int(r.b) for r in rows]
+
+
 # ---------------------------------------------------------------- ingest
 
 CANDIDATE_SCHEMA = "msg_id long, group_id long, user_id long, message_date timestamp, seq long"
@@ -125,27 +197,36 @@ class Ingest:
         self.delay = delay_seconds
         self.bot_id = bot_id
         self.store = os.path.join(root, "messages")
+        keys = {"supergroups": "group_id", "supergroups_ref": "group_id", "users": "user_id", "users_ref": "user_id"}
+        self.dims = {name: BucketedState(root, name, key, stored[name]) for name, key in keys.items()}
 
-    def _prev(self, spark, name, batch_id):
-        return _previous(spark, self.root, name, batch_id, self.stored[name], schemas.STORED[name])
+    def current(self, spark: SparkSession, name: str) -> DataFrame:
+        """The current contents of a dimension table kept by this ingest path."""
+        b = last_batch(spark, self.root)
+        return self.dims[name].read(spark, (b if b is not None else -1) + 1)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ups = distinct_events(batch).persist()
-        sg = self._prev(spark, "supergroups", batch_id)
 
         raw = ups.where(F.col("chat_type") != F.lit("end_of_feed")).withColumns({"day": F.to_date("ts"), "batch": F.lit(batch_id)})
         sinks.write_partitions(raw, os.path.join(self.root, "raw_updates"), ["day", "batch"])
 
-        empty_outcomes = spark.createDataFrame([], schemas.CHAT_OUTCOMES)
-        nxt_sg = maintenance.upsert_groups(sg, ups, self.bot_id)
-        marked = maintenance.unreachable_ids(sg, self._prev(spark, "users", batch_id), empty_outcomes, ups, self.bot_id)
-        _write_version(maintenance.mark_groups_unreachable(nxt_sg, marked), self.root, "supergroups", batch_id)
-        _write_version(maintenance.upsert_group_profiles(self._prev(spark, "supergroups_ref", batch_id), ups, sg, self.bot_id),
-                       self.root, "supergroups_ref", batch_id)
-        _write_version(maintenance.upsert_user_profiles(self._prev(spark, "users_ref", batch_id), ups, sg, self.bot_id),
-                       self.root, "users_ref", batch_id)
-        _write_version(maintenance.upsert_users(self._prev(spark, "users", batch_id), ups), self.root, "users", batch_id)
+        chats = self.dims["supergroups"].touched(ups, "chat_id")
+        senders = self.dims["users"].touched(ups, "user_id")
+        sg = self.dims["supergroups"].read(spark, batch_id, chats).persist()
+        users = self.dims["users"].read(spark, batch_id, senders)
+        # Updates may arrive late: upserts skip changes older than the stored
+        # state, and reachability follows each chat's latest event.
+        nxt_sg = maintenance.upsert_groups(sg, ups, self.bot_id, late_safe=True)
+        self.dims["supergroups"].write(maintenance.reachability_by_latest(nxt_sg, ups, self.bot_id), batch_id, chats)
+        ref = self.dims["supergroups_ref"].read(spark, batch_id, chats)
+        self.dims["supergroups_ref"].write(
+            maintenance.upsert_group_profiles(ref, ups, sg, self.bot_id, late_safe=True), batch_id, chats)
+        uref = self.dims["users_ref"].read(spark, batch_id, senders)
+        self.dims["users_ref"].write(
+            maintenance.upsert_user_profiles(uref, ups, sg, self.bot_id, late_safe=True), batch_id, senders)
+        self.dims["users"].write(maintenance.upsert_users(users, ups, late_safe=True), batch_id, senders)
 
         pending = _previous(spark, self.root, "pending", batch_id, None, _parse_datatype_string(CANDIDATE_SCHEMA))
         fresh = routing.message_candidates(ups, sg, self.bot_id)
@@ -176,6 +257,7 @@ class Ingest:
             new.withColumns({"day": F.to_date("message_date"), "batch": F.lit(batch_id)}), self.store, ["day", "batch"]
         )
         _record_progress(spark, self.root, batch_id, latest_seen=seen)
+        sg.unpersist()
         ups.unpersist()
 
     def _latest_seen(self, spark: SparkSession, batch_id: int):
