@@ -60,7 +60,7 @@ def flood_flags(
     ts: str = "message_date",
     order: str = "msg_id",
 ) -> DataFrame:
-    """Timestamped messages with ``_kept``: the rule chain's verdict for each."""
+    """Timestamped messages with ``_kept``: the rule chain's decision for each."""
     rules = [(int(limit), int(secs)) for limit, secs in rules]
     if not rules:
         raise ValueError("at least one flood rule is needed")
