@@ -24,8 +24,6 @@ from chatrank.functions.timeutil import DEFAULT_AS_OF, in_period, to_datetime, t
 from chatrank.operators import activity
 from chatrank.operators.groups import eligible_groups
 
-BOARD_ATTRS = ["category", "nsfw", "joined_the_bot"]
-
 
 # ---------------------------------------------------------------- messages
 

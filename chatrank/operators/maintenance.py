@@ -26,10 +26,6 @@ GROUP_SETTINGS = ("category", "lang", "nsfw", "weekly_digest")
 USER_SETTINGS = ("lang", "region", "weekly_own_digest")
 
 
-def _typed(name: str, schema) -> F.Column:
-    return F.col(name).cast(schema[name].dataType).alias(name)
-
-
 # ---------------------------------------------------------------- groups
 
 def upsert_groups(supergroups: DataFrame, updates: DataFrame, bot_id: int = routing.BOT_ID, late_safe: bool = False) -> DataFrame:

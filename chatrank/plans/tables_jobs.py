@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatrank.functions.timeutil import DEFAULT_AS_OF
 from chatrank.operators import lookups, maintenance, routing
 from chatrank.sources.tables import Tables
 
