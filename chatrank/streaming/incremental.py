@@ -62,6 +62,7 @@ def _previous(spark: SparkSession, root: str, name: str, batch_id: int, initial:
 # ---------------------------------------------------------------- live board
 
 COUNTS_SCHEMA = "week_start timestamp, group_id long, n_messages long"
+BOARD_SCHEMA = "week_start timestamp, group_id long, lang string, n_messages long, rank int"
 
 
 def week_of(ts: F.Column) -> F.Column:
@@ -86,17 +87,22 @@ class LiveLeaderboard:
         merged = prev.unionByName(added).groupBy("week_start", "group_id").agg(F.sum("n_messages").alias("n_messages"))
         _write_version(merged, self.root, "counts", batch_id)
         counts = spark.read.parquet(_version(self.root, "counts", batch_id))
-        board = counts.join(self.eligible, "group_id", "inner")
+        # Only weeks that received messages in this batch change; the other
+        # weeks keep the ranks of the previous version.
+        weeks = added.select("week_start").distinct()
+        board = counts.join(weeks, "week_start", "left_semi").join(self.eligible, "group_id", "inner")
         ranked = board.withColumn(
             "rank", F.rank().over(Window.partitionBy("week_start", "lang").orderBy(F.col("n_messages").desc()))
-        )
-        _write_version(ranked.select("week_start", "group_id", "lang", "n_messages", "rank"), self.root, "board", batch_id)
+        ).select("week_start", "group_id", "lang", "n_messages", "rank")
+        prev_board = _previous(spark, self.root, "board", batch_id, None, _parse_datatype_string(BOARD_SCHEMA))
+        kept = prev_board.join(weeks, "week_start", "left_anti")
+        _write_version(kept.unionByName(ranked), self.root, "board", batch_id)
         _record_progress(spark, self.root, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         b = last_batch(spark, self.root)
         if b is None:
-            return spark.createDataFrame([], "week_start timestamp, group_id long, lang string, n_messages long, rank int")
+            return spark.createDataFrame([], BOARD_SCHEMA)
         return spark.read.parquet(_version(self.root, "board", b))
 
 
