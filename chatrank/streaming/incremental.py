@@ -254,11 +254,16 @@ class Ingest:
         _write_version(cands.where(~F.col("_closed")).drop("_closed"), self.root, "pending", batch_id)
 
         kept = moderation.flood_filter_chain(closed.select("msg_id", "group_id", "user_id", "message_date"), self.rules)
-        stored_keys = self.stored["messages"].select("msg_id", "group_id")
+        # Stored keys are narrowed to the groups this batch decides (one row per
+        # group, a small semi-join side) before the key anti-join, so only
+        # those groups' keys are shuffled.
+        groups = closed.select("group_id").distinct()
+        stored_keys = self.stored["messages"].select("msg_id", "group_id").join(groups, "group_id", "left_semi")
         earlier = sinks.read_optional(spark, self.store)
         new = kept.join(stored_keys, ["msg_id", "group_id"], "left_anti")
         if earlier is not None:
-            new = new.join(earlier.where(F.col("batch") < batch_id).select("msg_id", "group_id"), ["msg_id", "group_id"], "left_anti")
+            appended = earlier.where(F.col("batch") < batch_id).select("msg_id", "group_id").join(groups, "group_id", "left_semi")
+            new = new.join(appended, ["msg_id", "group_id"], "left_anti")
         sinks.write_partitions(
             new.withColumns({"day": F.to_date("message_date"), "batch": F.lit(batch_id)}), self.store, ["day", "batch"]
         )
