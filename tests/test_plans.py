@@ -29,3 +29,11 @@ def test_no_python_in_batch_plans(spark, sf001, job):
 def test_scan_reads_only_needed_columns(spark, sf001):
     text = plan_text(boards.messages_leaderboard(spark, sf001))
     assert "ReadSchema: struct<group_id:bigint,message_date:timestamp>" in text
+
+
+@pytest.mark.parametrize("job", [reports.global_user_rank, reports.user_week_stats])
+def test_single_partition_only_over_count_table(spark, sf001, job):
+    lines = [ln.strip() for ln in plan_text(job(spark, sf001)).split("\n")]
+    for i, ln in enumerate(lines):
+        if "Exchange SinglePartition" in ln:
+            assert "HashAggregate(keys=[_c_messages" in lines[i + 1]
