@@ -140,25 +140,22 @@ def region_vote_prior(votes: DataFrame, supergroups: DataFrame, as_of=DEFAULT_AS
     )
 
 
-def bayesian_scores(votes: DataFrame, supergroups: DataFrame, as_of=DEFAULT_AS_OF, m: int = 10, cutoff=None) -> DataFrame:
-    """Bayesian rating v/(v+m)*R + m/(v+m)*C for eligible groups with at least ``m`` votes.
+def score_groups(sums: DataFrame, n_col: str, s_col: str, m: int = 10) -> DataFrame:
+    """Bayesian scores from per-group vote counts and sums of eligible groups (columns group_id, lang, n, s).
 
-    Computed as (s*N + m*S) / ((v+m)*N) with one division, so equal scores tie
-    exactly. The prior has one row per region value, a tiny bounded table, and
-    is broadcast. The join uses plain equality: a group with a NULL region gets
-    no prior and a NULL score.
+    The region prior (one row per region value, a tiny bounded table) is
+    computed over all groups, including those under ``m`` votes, and
+    broadcast; a group with a NULL region gets no prior and a NULL score.
     """
-    sums = vote_sums(votes, cutoff)
-    eligible = eligible_groups(supergroups, as_of).select("group_id", "lang")
-    prior_src = sums.join(eligible, "group_id", "inner")
     prior = (
-        prior_src.groupBy("lang")
-        .agg(F.sum("n_votes").alias("region_n"), F.sum("vote_sum").alias("region_sum"))
+        sums.groupBy("lang")
+        .agg(F.sum(n_col).alias("region_n"), F.sum(s_col).alias("region_sum"))
         .where(F.col("region_n") >= m)
     )
-    groups = prior_src.where(F.col("n_votes") >= m)
+    groups = sums.where(F.col(n_col) >= m)
     scored = groups.join(F.broadcast(prior), groups["lang"] == prior["lang"], "left").select(
-        groups["group_id"], groups["lang"], groups["n_votes"], groups["vote_sum"], prior["region_n"], prior["region_sum"]
+        groups["group_id"], groups["lang"], groups[n_col].alias("n_votes"), groups[s_col].alias("vote_sum"),
+        prior["region_n"], prior["region_sum"],
     )
     numerator = F.col("vote_sum") * F.col("region_n") + F.lit(m) * F.col("region_sum")
     denominator = (F.col("n_votes") + F.lit(m)) * F.col("region_n")
@@ -171,6 +168,33 @@ def bayesian_scores(votes: DataFrame, supergroups: DataFrame, as_of=DEFAULT_AS_O
     )
 
 
+def bayesian_scores(votes: DataFrame, supergroups: DataFrame, as_of=DEFAULT_AS_OF, m: int = 10, cutoff=None) -> DataFrame:
+    """Bayesian rating v/(v+m)*R + m/(v+m)*C for eligible groups with at least ``m`` votes.
+
+    Computed as (s*N + m*S) / ((v+m)*N) with one division, so equal scores tie
+    exactly.
+    """
+    sums = vote_sums(votes, cutoff).join(eligible_groups(supergroups, as_of).select("group_id", "lang"), "group_id", "inner")
+    return score_groups(sums, "n_votes", "vote_sum", m)
+
+
+def votes_boards_at(votes: DataFrame, supergroups: DataFrame, as_of, cutoffs: dict[str, object], m: int = 10) -> dict[str, DataFrame]:
+    """Votes boards at several vote-date cutoffs from one scan and one aggregate of the votes."""
+    counted = votes.where(F.col("vote").isNotNull())
+    aggs = []
+    for name, cut in cutoffs.items():
+        inside = F.col("vote_date") <= ts_lit(cut)
+        aggs += [F.count_if(inside).alias(f"n_{name}"), F.sum(F.when(inside, F.col("vote").cast("long"))).alias(f"s_{name}")]
+    sums = counted.groupBy("group_id").agg(*aggs).join(
+        eligible_groups(supergroups, as_of).select("group_id", "lang"), "group_id", "inner"
+    )
+    out = {}
+    for name in cutoffs:
+        scores = score_groups(sums, f"n_{name}", f"s_{name}", m)
+        out[name] = rank_desc(scores, "score", "lang").select("group_id", "lang", "n_votes", "mean_vote", "score", "rank")
+    return out
+
+
 def votes_leaderboard(votes: DataFrame, supergroups: DataFrame, as_of=DEFAULT_AS_OF, m: int = 10, cutoff=None) -> DataFrame:
     """Eligible groups ranked per region by unrounded Bayesian score, showing the rounded mean."""
     scores = bayesian_scores(votes, supergroups, as_of, m, cutoff)

@@ -82,13 +82,13 @@ def group_weekly_digest(
     )
     values = activity_counts.join(_members_new_old(members, as_of, old_as_of), "group_id", "full")
     ranks = _regional_ranks(values, eligible)
-    votes_new = boards.votes_leaderboard(votes, supergroups, as_of, m, cutoff=as_of).select(
-        "group_id", F.col("mean_vote").alias("votes_mean_new"), F.col("n_votes").alias("votes_count_new"),
-        F.col("rank").alias("votes_rank_new"),
-    )
-    votes_old = boards.votes_leaderboard(votes, supergroups, as_of, m, cutoff=old_as_of).select(
-        "group_id", F.col("mean_vote").alias("votes_mean_old"), F.col("n_votes").alias("votes_count_old"),
-        F.col("rank").alias("votes_rank_old"),
+    vote_boards = boards.votes_boards_at(votes, supergroups, as_of, {"new": as_of, "old": old_as_of}, m)
+    votes_new, votes_old = (
+        vote_boards[k].select(
+            "group_id", F.col("mean_vote").alias(f"votes_mean_{k}"), F.col("n_votes").alias(f"votes_count_{k}"),
+            F.col("rank").alias(f"votes_rank_{k}"),
+        )
+        for k in ("new", "old")
     )
     out = recipients
     for part in [values, ranks, votes_new, votes_old]:
