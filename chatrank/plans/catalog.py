@@ -68,6 +68,7 @@ JOBS = {
     "apply_group_settings": tables_jobs.apply_group_settings,
     "apply_user_settings": tables_jobs.apply_user_settings,
     "apply_bans": tables_jobs.apply_bans,
+    "retained_members": tables_jobs.retained_members,
     "mark_unreachable": publish.mark_unreachable,
     "apply_retention": publish.apply_retention,
     "log_member_counts": publish.log_member_counts,

@@ -158,3 +158,8 @@ def apply_retention(spark: SparkSession, tables_dir: str, as_of=MAINTENANCE_AS_O
 def log_member_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member snapshots to append from successful polls."""
     return maintenance.member_snapshots(Tables(spark, tables_dir).chat_outcomes)
+
+
+def retained_members(spark: SparkSession, tables_dir: str, as_of=MAINTENANCE_AS_OF) -> DataFrame:
+    """Member snapshots kept by the one-month retention (undated rows stay)."""
+    return maintenance.apply_retention(Tables(spark, tables_dir).members, "updated_date", as_of)
