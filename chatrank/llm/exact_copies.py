@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from chatrank.llm.rows import ASCII_SPACE, stored
 from chatrank.session import run_dir
 
-STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Keep state on disk rather than in memory, and close a store once its batch is stored, which frees its local files.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def without_space(text: Column) -> Column:
@@ -33,12 +36,14 @@ def sha256(text: Column) -> Column:
 
 @contextmanager
 def _disk_backed_state(spark: SparkSession):
-    before = spark.conf.get(STORE_KEY)
-    spark.conf.set(STORE_KEY, ROCKSDB)
+    before = {key: spark.conf.get(key) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(STORE_KEY, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def arrival_records(docs: DataFrame, digest=sha256) -> DataFrame:

@@ -2,12 +2,37 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chatrank.llm import exact_copies, mixing, simhash
+from chatrank.llm import bpe, exact_copies, mixing, simhash, toxicity
 from chatrank.llm.rows import read_documents
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The content of a tokenizer file; the folder defaults to the environment variable TOKENIZER_DIR."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def moderation_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled documents with the categories in the order of the chain: junk, then toxic."""
+    labels = read_documents(spark, tables_dir, "labels")
+    return labels.select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+
+
+def word_token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """What are the token numbers of every document, and the text they decode to, as digests?"""
+    return bpe.encoded_documents(read_documents(spark, tables_dir), tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents does a chain fitted on the labelled ones call toxic?"""
+    return toxicity.toxic_documents(read_documents(spark, tables_dir), moderation_labels(spark, tables_dir))
+
+
 def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays of every group of equal texts?"""
     return exact_copies.exact_copies(read_documents(spark, tables_dir))
