@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatrank.llm import bpe, exact_copies, mixing, simhash, toxicity
+from chatrank.llm import bpe, exact_copies, licences, mixing, personal_data, simhash, token_counts, top_k, toxicity
 from chatrank.llm.rows import read_documents
 
 
@@ -46,3 +46,23 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies, by fingerprints of four-word shingles and four differing bits?"""
     return simhash.near_duplicates(read_documents(spark, tables_dir), shingle=4, radius=4)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which personal data does every document hold, and where?"""
+    return personal_data.personal_data(read_documents(spark, tables_dir))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which ten vectors are nearest to every hundredth one, by inner product?"""
+    return top_k.nearest_vectors(read_documents(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which known licences does every document carry?"""
+    return licences.licensed_documents(read_documents(spark, tables_dir))
+
+
+def byte_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many tokens does every document have, and which exceed 512?"""
+    return token_counts.token_counts(read_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json", tokenizer_dir), 512)

@@ -24,7 +24,7 @@ DIMENSIONS = 2**18
 BEGINNINGS = (4, 5)
 
 #: Labelled documents per value of the last category that the models are fitted on at most.
-MOST_LABELLED = 4000
+MOST_LABELLED = 3000
 
 #: Parts that the labelled documents are split into for out-of-fold predictions.
 FOLDS = 3
@@ -79,8 +79,8 @@ def _fit(rows: np.ndarray, feats: np.ndarray, earlier: np.ndarray, y: np.ndarray
     """
     n, k = len(y), earlier.shape[1]
     yes, no = max(1.0, y.sum()), max(1.0, n - y.sum())
-    with_yes = np.bincount(feats, y[rows], DIMENSIONS)
-    with_no = np.bincount(feats, 1 - y[rows], DIMENSIONS)
+    with_yes = np.bincount(feats[(y > 0)[rows]], minlength=DIMENSIONS)
+    with_no = np.bincount(feats, minlength=DIMENSIONS) - with_yes
     share = (with_yes + with_no) / n
     error = np.sqrt(np.maximum(share * (1 - share), 1 / n) * (1 / yes + 1 / no))
     clear = np.abs(with_yes / yes - with_no / no) > CLEAR * error
@@ -109,18 +109,20 @@ def _predict(model: Linear, rows: np.ndarray, feats: np.ndarray, earlier: np.nda
     return _probability(np.bincount(rows, model.words[feats], len(earlier)) + earlier @ model.earlier + model.intercept)
 
 
-def fit_chain(features: Sequence[Sequence[int]], labels: np.ndarray, folds: int = FOLDS) -> list[Linear]:
-    """Fit one model for each column of ``labels``, in order, on the out-of-fold probabilities of those before it."""
-    rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    feats = np.fromiter((x for f in features for x in f), np.int64, len(rows))
-    fold = np.arange(len(features)) % folds
-    earlier, chain = np.zeros((len(features), 0)), []
+def fit_chain(sizes: np.ndarray, feats: np.ndarray, labels: np.ndarray, folds: int = FOLDS) -> list[Linear]:
+    """Fit one model for each column of ``labels``, in order, on the out-of-fold probabilities of those before it.
+
+    ``feats`` lists the features of all documents one after another, ``sizes`` how many each has.
+    """
+    rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    fold = np.arange(len(sizes)) % folds
+    earlier, chain = np.zeros((len(sizes), 0)), []
     for c in range(labels.shape[1]):
         y = labels[:, c].astype(float)
         chain.append(_fit(rows, feats, earlier, y))
         if c + 1 == labels.shape[1]:
             break
-        unseen = np.zeros(len(features))
+        unseen = np.zeros(len(sizes))
         for f in range(folds):
             seen = fold != f
             number = np.cumsum(seen) - 1
@@ -130,8 +132,8 @@ def fit_chain(features: Sequence[Sequence[int]], labels: np.ndarray, folds: int
     return chain
 
 
-def labelled_features(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> tuple[list, np.ndarray]:
-    """Features and labels of at most ``most`` documents for each value of the last label, chosen by a hash of their id.
+def labelled_features(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of features, features and labels of at most ``most`` documents for each value of the last label, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and one 0/1 column for each category, in the order of the chain. Rows with a NULL are left out.
     """
@@ -151,9 +153,11 @@ def labelled_features(docs: DataFrame, labels: DataFrame, most: int = MOST_LABEL
         .dropDuplicates(["doc_id"])
         .join(chosen, "doc_id")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .collect()
+        .toArrow()
     )
-    return [r.features for r in rows], np.array([[r[n] for n in names] for r in rows], float).reshape(len(rows), len(names))
+    features = rows["features"].combine_chunks()
+    known = np.column_stack([rows[n].to_numpy().astype(float) for n in names])
+    return features.value_lengths().to_numpy(zero_copy_only=False), features.flatten().to_numpy(), known
 
 
 class ChainScorer:
@@ -201,11 +205,11 @@ def toxic_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRES
     features and is judged by the intercepts. Without labels of both kinds
     nothing can be learnt and no document is called toxic.
     """
-    features, known = labelled_features(docs, labels, most_labelled)
+    sizes, features, known = labelled_features(docs, labels, most_labelled)
     if len(known) == 0 or len(set(known[:, -1])) < 2:
         none = F.array().cast("array<double>")
         return docs.select("doc_id", none.alias("probabilities"), F.lit(False).alias("toxic"))
-    sent = docs.sparkSession.sparkContext.broadcast(fit_chain(features, known))  # DIMENSIONS weights for each category
+    sent = docs.sparkSession.sparkContext.broadcast(fit_chain(sizes, features, known))  # DIMENSIONS weights for each category
 
     def make():
         scorer = ChainScorer(sent.value)
