@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatrank.llm import bpe, exact_copies, licences, mixing, personal_data, simhash, token_counts, top_k, toxicity
+from chatrank.llm import bpe, exact_copies, licences, mixing, passages, personal_data, simhash, token_counts, top_k, toxicity
 from chatrank.llm.rows import read_documents
 
 
@@ -58,6 +58,11 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k.nearest_vectors(read_documents(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones, and what stays?"""
+    return passages.without_repeats(read_documents(spark, tables_dir)).drop("kept")
+
+
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which known licences does every document carry?"""
     return licences.licensed_documents(read_documents(spark, tables_dir))
