@@ -14,6 +14,7 @@ passages stand in a document with a smaller identifier.
 from __future__ import annotations
 
 import hashlib
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -134,7 +135,7 @@ def shared_seeds(runs: DataFrame, buckets: int) -> DataFrame:
     return sent.groupBy("bucket").applyInArrow(compare, "run long, bucket long, size long, shared binary")
 
 
-SUFFIXES = "run long, bucket long, seed array<int>, passages array<int>, common array<int>, rest array<binary>, head array<binary>, doc array<long>"
+SUFFIXES = "run long, bucket long, seed array<int>, passages array<int>, suffixes binary"
 
 
 def suffix_runs(runs: DataFrame, flags: DataFrame, buckets: int) -> DataFrame:
@@ -168,21 +169,22 @@ def suffix_runs(runs: DataFrame, flags: DataFrame, buckets: int) -> DataFrame:
                 else:
                     sent[t].append((around[p - a :], around[: p - a], d, n))
             if alone:
-                yield _suffix_row(row["run"], None, [n for n, _ in alone], [m for _, m in alone], [], [], [], [])
+                yield _suffix_row(row["run"], None, [n for n, _ in alone], [m for _, m in alone], None)
             for bucket, found in sent.items():
                 found.sort()
                 common, before = [], b""
                 for suffix, *_ in found:
                     common.append(_common(before, suffix, 0))
                     before = suffix
-                rest = [s[0][c:] for s, c in zip(found, common, strict=True)]
-                yield _suffix_row(row["run"], bucket, [s[3] for s in found], [], common, rest, [s[1] for s in found], [s[2] for s in found])
+                coded = [(c, suffix[c:], *more) for c, (suffix, *more) in zip(common, found, strict=True)]
+                packed = zstandard.compress(pickle.dumps(tuple(zip(*coded, strict=True)), protocol=5), 1)
+                yield _suffix_row(row["run"], bucket, None, None, packed)
 
     return runs.join(own, "run").select("run", "ids", "ends", "text", "flags").mapInArrow(send, SUFFIXES)
 
 
 def _suffix_row(*values) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), *map(pa.list_, (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.int64()))]
+    kinds = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary()]
     names = [part.split()[0] for part in SUFFIXES.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], names=names)
 
@@ -232,7 +234,7 @@ def merge_suffixes(runs: list[Iterator[tuple[int, bytes, object]]]) -> Iterator[
 
 def _read_run(row: dict) -> Iterator[tuple[int, bytes, tuple]]:
     suffix = b""
-    for common, rest, head, doc, seed in zip(row["common"], row["rest"], row["head"], row["doc"], row["seed"], strict=True):
+    for common, rest, head, doc, seed in zip(*pickle.loads(zstandard.decompress(row["suffixes"])), strict=True):
         suffix = suffix[:common] + rest
         yield common, suffix, (head, doc, row["run"], seed)
 
