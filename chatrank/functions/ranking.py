@@ -12,6 +12,8 @@ aggregate before they rank.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,17 +58,28 @@ def global_position(df: DataFrame, order: Sequence[SortKey], coarse: Sequence[So
     keys, then by ``order`` within equal coarse keys, equals ordering by
     ``order``). Rows are counted per coarse key, a running sum over that much
     smaller table gives each coarse group its offset, and positions inside a
-    coarse group come from a window partitioned by the coarse key. Only the
-    count table, one row per distinct coarse key, is ever ordered in one task;
-    the coarse keys should split any large tie group (for example by id range).
+    coarse group come from a window partitioned by the coarse key. The last
+    coarse key should split large tie groups (for example by id range); it is
+    summed up within the keys before it, so only the distinct values of those
+    are ever ordered in one task, and that table does not grow with the ids.
     """
     keyed = df.withColumns({k.name: k.column for k in coarse})
     names = [k.name for k in coarse]
     counts = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(*[k.order(F.col(k.name)) for k in coarse]).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *[F.col(n).alias(f"_o_{n}") for n in names], F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset")
-    )
+    before = (Window.unboundedPreceding, -1)
+    *outer, last = coarse
+    within = Window.partitionBy(*[k.name for k in outer]).orderBy(last.order(F.col(last.name))).rowsBetween(*before)
+    placed = counts.withColumn("_inside", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    if outer:
+        running = Window.orderBy(*[k.order(F.col(k.name)) for k in outer]).rowsBetween(*before)
+        groups = counts.groupBy(*[k.name for k in outer]).agg(F.sum("_n").alias("_all"))
+        groups = groups.select(
+            *[F.col(k.name).alias(f"_g_{k.name}") for k in outer], F.coalesce(F.sum("_all").over(running), F.lit(0)).alias("_ahead")
+        )
+        same = reduce(and_, [F.col(k.name).eqNullSafe(F.col(f"_g_{k.name}")) for k in outer])
+        placed = placed.join(groups, same)
+    ahead = F.col("_ahead") if outer else F.lit(0)
+    offsets = placed.select(*[F.col(n).alias(f"_o_{n}") for n in names], (ahead + F.col("_inside")).alias("_offset"))
     cond = None
     for n in names:
         c = F.col(n).eqNullSafe(F.col(f"_o_{n}"))

@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import os
 
-from chatrank.plans import boards, moderation_jobs, publish, reports, streams, tables_jobs
+from chatrank.plans import boards, moderation_jobs, publish, reports, requests, streams, tables_jobs
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 JOBS = {
+    "user_stats_lookup": requests.user_stats_lookup,
+    "rank_profile_lookup": requests.rank_profile_lookup,
+    "all_board_pages": requests.all_board_pages,
+    "group_board_pages": requests.group_board_pages,
     "eligible_groups": boards.eligible_groups,
     "in_period": boards.in_period,
     "group_message_counts": boards.group_message_counts,

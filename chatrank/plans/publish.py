@@ -96,9 +96,7 @@ def send_group_digests(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     digest = digests.group_weekly_digest(t.messages, t.members, t.votes, t.supergroups, as_of)
     tops = top_users_per_group(t.messages, as_of, k)
     texts = render.group_digest_text(digest, tops, t.users_ref, t.supergroups_ref)
-    path = os.path.join(_root(spark, root, "outbox"), "group_digests")
-    sinks.write_outbox(texts, path, as_of)
-    return spark.read.parquet(path).where(F.col("as_of") == sinks._as_of_text(as_of)).select("group_id", "lang", "text")
+    return sinks.write_outbox(texts.select("group_id", "lang", "text"), _root(spark, root, "outbox"), "group_digests", as_of)
 
 
 def send_user_digests(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, chunk: int = 4096, root: str | None = None) -> DataFrame:
@@ -106,9 +104,7 @@ def send_user_digests(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     t = Tables(spark, tables_dir)
     digest = users.user_weekly_digest(t.messages, t.users, t.users_ref, t.supergroups_ref, as_of)
     texts = render.chunk_texts(render.user_digest_text(digest), "user_id", chunk)
-    path = os.path.join(_root(spark, root, "outbox"), "user_digests")
-    sinks.write_outbox(texts, path, as_of)
-    return spark.read.parquet(path).where(F.col("as_of") == sinks._as_of_text(as_of)).select("user_id", "chunk", "lang", "text")
+    return sinks.write_outbox(texts.select("user_id", "chunk", "lang", "text"), _root(spark, root, "outbox"), "user_digests", as_of)
 
 
 def log_member_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

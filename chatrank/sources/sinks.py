@@ -5,8 +5,8 @@
   recorded in a small manifest table once the write has finished. Readers take
   the newest recorded run, so a snapshot being read is never overwritten and a
   failed write is never seen.
-- An *outbox* is partitioned by ``as_of``; a rerun for the same ``as_of``
-  replaces that partition only (dynamic partition overwrite).
+- An *outbox* is a snapshot too: a rerun for the same ``as_of`` writes a new
+  version, which readers take instead, even if it is empty.
 - An *append* (messages, member snapshots) first removes rows whose key is
   already stored, so a rerun appends nothing twice, and writes partitioned by
   day.
@@ -73,11 +73,13 @@ def write_snapshot(
     return path
 
 
-def latest_snapshot_path(spark: SparkSession, root: str, name: str) -> str | None:
-    """Path of the newest recorded snapshot of ``name`` (latest as_of, then latest run)."""
+def latest_snapshot_path(spark: SparkSession, root: str, name: str, as_of=None) -> str | None:
+    """Path of the newest recorded snapshot of ``name`` (latest as_of or the given one, then latest run)."""
     manifest = read_optional(spark, os.path.join(root, name, MANIFEST))
     if manifest is None:
         return None
+    if as_of is not None:
+        manifest = manifest.where(F.col("as_of") == ts_lit(as_of))
     rows = manifest.orderBy(F.col("as_of").desc(), F.col("run").desc()).select("path").limit(1).collect()
     return rows[0].path if rows else None
 
@@ -87,15 +89,19 @@ def read_latest_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame
     return None if path is None else spark.read.parquet(path)
 
 
-def write_outbox(df: DataFrame, path: str, as_of) -> None:
-    """Replace the outbox partition of one ``as_of``; other partitions stay."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.withColumn("as_of", F.lit(_as_of_text(as_of))).write.mode("overwrite").partitionBy("as_of").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def write_outbox(df: DataFrame, root: str, name: str, as_of) -> DataFrame:
+    """Write the outbox of one ``as_of`` as a new version and return it; readers take the newest version.
+
+    A rerun so replaces all earlier rows of that ``as_of``, also when it has none itself.
+    """
+    path = write_snapshot(df, root, name, as_of)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_outbox(spark: SparkSession, root: str, name: str, as_of, schema) -> DataFrame:
+    """The newest outbox of one ``as_of``, with the declared columns; empty when none was written."""
+    path = latest_snapshot_path(spark, root, name, as_of)
+    return spark.createDataFrame([], schema) if path is None else spark.read.schema(schema).parquet(path)
 
 
 def append_new(df: DataFrame, path: str, key: list[str], day_column: str, existing: DataFrame | None = None) -> DataFrame:

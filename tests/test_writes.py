@@ -72,3 +72,13 @@ def test_rank_profile_reports_dropped_groups(spark, sf0001, tmp_path):
     want = {r.group_id for r in early.collect()} - {r.group_id for r in late.collect()}
     assert {r.group_id for r in dropped.collect()} == want
     assert "as_of=2025-02-16T12-00-00" in sinks.latest_snapshot_path(spark, root, "rank_profile")
+
+
+def test_outbox_rerun_without_rows_leaves_none(spark, tmp_path):
+    root, schema = str(tmp_path), "group_id long, text string"
+    assert sinks.read_outbox(spark, root, "notes", "2025-02-09", schema).count() == 0
+    sinks.write_outbox(spark.createDataFrame([(1, "a"), (2, "b")], schema), root, "notes", "2025-02-09")
+    sinks.write_outbox(spark.createDataFrame([(3, "c")], schema), root, "notes", "2025-02-16")
+    assert sinks.write_outbox(spark.createDataFrame([], schema), root, "notes", "2025-02-09").count() == 0
+    assert sinks.read_outbox(spark, root, "notes", "2025-02-09", schema).count() == 0
+    assert sinks.read_outbox(spark, root, "notes", "2025-02-16", schema).count() == 1
