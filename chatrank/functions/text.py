@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 # Display languages with their own templates; everything else falls back to English.
 DISPLAY_LANGUAGES = ("it", "en", "pt")
 
-# Regions a group or user can choose.
-REGIONS = ("it", "en", "other", "de", "pt", "ru", "es")
-
 # Group categories are the letters a to m. A user may also pick one by its
 # 1-based position in the menu, whose order is this:
 CATEGORY_MENU_ORDER = ("g", "m", "d", "e", "j", "i", "k", "a", "h", "c", "b", "f", "l")
@@ -49,22 +46,11 @@ def markup_safe(text: Column) -> Column:
     return F.translate(text, MARKUP_FROM, MARKUP_TO)
 
 
-def html_escape(text: Column) -> Column:
-    """Escape &, < and > for HTML messages ('&' first)."""
-    return F.replace(F.replace(F.replace(text, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
-
-
 def safe_title(title: Column, group_id: Column) -> Column:
     """A shortened, markup-safe title, or the group id when the title is NULL."""
     return F.coalesce(markup_safe(shorten(title)), group_id.cast("string"))
 
 
-def category_letter(choice: Column) -> Column:
-    """A category given as a letter a-m or as a 1-based menu position, as its letter."""
-    menu = F.array(*[F.lit(c) for c in CATEGORY_MENU_ORDER])
-    return F.when(choice.rlike("^[0-9]+$"), F.try_element_at(menu, choice.cast("int"))).otherwise(choice)
-
-
 def menu_category(choice: str | int | None) -> str | None:
     """The category letter of a parameter given as a letter or a menu position."""
     if choice is None:

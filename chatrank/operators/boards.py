@@ -143,9 +143,8 @@ def region_vote_prior(votes: DataFrame, supergroups: DataFrame, as_of=DEFAULT_AS
 def score_groups(sums: DataFrame, n_col: str, s_col: str, m: int = 10) -> DataFrame:
     """Bayesian scores from per-group vote counts and sums of eligible groups (columns group_id, lang, n, s).
 
-    The region prior (one row per region value, a tiny bounded table) is
-    computed over all groups, including those under ``m`` votes, and
-    broadcast; a group with a NULL region gets no prior and a NULL score.
+    The region prior, one row per region value, is computed over all groups,
+    including those under ``m`` votes; a group with a NULL region gets no prior and a NULL score.
     """
     prior = (
         sums.groupBy("lang")
@@ -153,7 +152,7 @@ def score_groups(sums: DataFrame, n_col: str, s_col: str, m: int = 10) -> DataFr
         .where(F.col("region_n") >= m)
     )
     groups = sums.where(F.col(n_col) >= m)
-    scored = groups.join(F.broadcast(prior), groups["lang"] == prior["lang"], "left").select(
+    scored = groups.join(prior, groups["lang"] == prior["lang"], "left").select(
         groups["group_id"], groups["lang"], groups[n_col].alias("n_votes"), groups[s_col].alias("vote_sum"),
         prior["region_n"], prior["region_sum"],
     )

@@ -26,20 +26,12 @@ def eligible_groups(supergroups: DataFrame, as_of: str | dt.datetime = DEFAULT_A
 
 
 def group_digest_recipients(supergroups: DataFrame) -> DataFrame:
-    """Groups subscribed to the weekly digest with the bot inside; bans are not checked.
-
-    Delivery order is most recently active first, never-active (NULL) first of all;
-    ``digest_delivery_order`` gives that ordering for writers.
-    """
+    """Groups subscribed to the weekly digest with the bot inside; bans are not checked."""
     return supergroups.where(is_true("weekly_digest") & is_true("bot_inside")).select(
         "group_id", "lang", "nsfw", "joined_the_bot", "last_date"
     )
 
 
-def digest_delivery_order() -> list[F.Column]:
-    return [F.col("last_date").desc_nulls_first(), F.col("group_id")]
-
-
 def group_census(supergroups: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per region: all groups, groups with the bot inside, and those active in the last 7 days."""
     recent = ts_lit(to_datetime(as_of) - dt.timedelta(days=7))
