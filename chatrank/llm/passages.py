@@ -33,7 +33,7 @@ REACH = MATCH - SEED + 1
 #: Text of one run, text hashed at a time, and text for which one task merges the seeds.
 RUN_CHARS = 6_000_000
 SLICE_BYTES = 1_000_000
-MERGED_BYTES = 32_000_000
+MERGED_BYTES = 8_000_000
 
 LAST_ID = 2**63 - 1
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd multiplier that spreads bits
@@ -115,14 +115,16 @@ def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 def shared_seeds(runs: DataFrame, buckets: int) -> DataFrame:
     """For each run and bucket, which of the run's distinct seeds, in the order of their hashes, occur in another run."""
+    hashed = pa.schema([("run", pa.int64()), ("bucket", pa.int64()), ("hashes", pa.binary())])
 
     def send(batches):
         for row in _each_row(batches):
             _, ends, raw = _unpack(row)
             distinct = np.unique(seeds(np.frombuffer(raw, np.uint8), ends)[3])
-            cut = np.searchsorted(_bucket(distinct, buckets), np.arange(buckets + 1))
-            blobs = [distinct[a:b].tobytes() for a, b in zip(cut, cut[1:], strict=False)]
-            yield pa.RecordBatch.from_pydict({"run": [row["run"]] * buckets, "bucket": np.arange(buckets), "hashes": blobs})
+            cut = np.searchsorted(_bucket(distinct, buckets), np.arange(buckets + 1))  # a bucket is a range of hashes
+            full = np.flatnonzero(np.diff(cut))
+            blobs = [distinct[a:b].tobytes() for a, b in zip(cut[full].tolist(), cut[full + 1].tolist(), strict=True)]
+            yield pa.RecordBatch.from_pydict({"run": [row["run"]] * len(full), "bucket": full, "hashes": blobs}, schema=hashed)
 
     def compare(part: pa.Table) -> pa.Table:
         found = [np.frombuffer(b, np.uint64) for b in part["hashes"].to_pylist()]
