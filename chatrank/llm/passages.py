@@ -144,7 +144,8 @@ def suffix_runs(runs: DataFrame, flags: DataFrame, buckets: int) -> DataFrame:
     """The sorted, front-coded suffixes of every run by bucket; rows without a bucket hold what a run settles alone.
 
     A suffix whose surroundings also stand in an earlier document of its run is
-    settled there: all its passages repeat.
+    settled there: all its passages repeat. If they stand twice in one document,
+    the later suffix shares the result of the first, noted as -1 minus its number.
     """
     own = flags.groupBy("run").agg(F.sort_array(F.collect_list(F.struct("bucket", "size", "shared"))).alias("flags"))
 
@@ -159,15 +160,18 @@ def suffix_runs(runs: DataFrame, flags: DataFrame, buckets: int) -> DataFrame:
             np.maximum.at(high, at, doc)
             shared = np.concatenate([np.unpackbits(np.frombuffer(f["shared"], np.uint8), count=f["size"]) for f in row["flags"]] or [[]])
             wanted = np.flatnonzero((shared.astype(bool) | (low < high))[at])
-            seen: dict[tuple[int, bytes], int] = {}
+            seen: dict[tuple[int, bytes], tuple[int, int]] = {}
             alone, sent = [], defaultdict(list)
             to = _bucket(hashes[wanted], buckets).tolist()
             for n, a, b, p, d, t in zip(
                 wanted.tolist(), first[wanted].tolist(), last[wanted].tolist(), place[wanted].tolist(), ids[doc[wanted]].tolist(), to, strict=True
             ):
                 around = raw[a : b + MATCH]
-                if seen.setdefault((p - a, around), d) < d:
+                earlier, like = seen.setdefault((p - a, around), (d, n))
+                if earlier < d:
                     alone.append((n, (1 << (b - a + 1)) - 1))
+                elif like != n:
+                    alone.append((n, -1 - like))
                 else:
                     sent[t].append((around[p - a :], around[: p - a], d, n))
             if alone:
@@ -302,8 +306,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 first = seeds(text, ends)[0]
                 place = np.concatenate([np.array(f["seed"], np.int64) for f in row["found"]])
                 bits = np.concatenate([np.array(f["passages"], np.int64) for f in row["found"]])
+                repeats = np.zeros(len(first), np.int64)
+                own = bits >= 0
+                np.bitwise_or.at(repeats, place[own], bits[own])
+                repeats[place[~own]] = repeats[-1 - bits[~own]]
                 for i in range(REACH):
-                    start = first[place[(bits >> i & 1) > 0]] + i
+                    start = first[(repeats >> i & 1) > 0] + i
                     np.add.at(depth, start, 1)
                     np.add.at(depth, start + MATCH, -1)
             gone = np.cumsum(depth)[:-1] > 0

@@ -109,6 +109,7 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch):
     draw = random.Random(2)
     pool = ["".join(draw.choices("ab é", k=draw.randint(20, 90))) for _ in range(25)]
     texts = {i: "".join(draw.choices(pool, k=draw.randint(0, 6))).encode() for i in range(120)}
+    texts |= {120: b"ab " * 60, 121: b"x" + b"ab " * 90, 122: b"ab " * 30 + b"end"}  # passages that repeat within a document
     first: dict[bytes, int] = {}
     for i, raw in texts.items():
         for p in range(len(raw) - 49):
