@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -141,7 +142,7 @@ SUFFIXES = "run long, bucket long, seed array<int>, passages array<int>, suffixe
 
 
 def suffix_runs(runs: DataFrame, flags: DataFrame, buckets: int) -> DataFrame:
-    """The sorted, front-coded suffixes of every run by bucket; rows without a bucket hold what a run settles alone.
+    """The sorted, front-coded suffixes of every run by bucket; rows without suffixes hold what a run settles alone.
 
     A suffix whose surroundings also stand in an earlier document of its run is
     settled there: all its passages repeat. If they stand twice in one document,
@@ -158,7 +159,7 @@ def suffix_runs(runs: DataFrame, flags: DataFrame, buckets: int) -> DataFrame:
             low, high = np.full(len(distinct), len(ids)), np.full(len(distinct), -1)
             np.minimum.at(low, at, doc)
             np.maximum.at(high, at, doc)
-            shared = np.concatenate([np.unpackbits(np.frombuffer(f["shared"], np.uint8), count=f["size"]) for f in row["flags"]] or [[]])
+            shared = np.concatenate([np.unpackbits(np.frombuffer(f["shared"], np.uint8), count=f["size"]) for f in row["flags"] or []] or [[]])
             wanted = np.flatnonzero((shared.astype(bool) | (low < high))[at])
             seen: dict[tuple[int, bytes], tuple[int, int]] = {}
             alone, sent = [], defaultdict(list)
@@ -175,7 +176,8 @@ def suffix_runs(runs: DataFrame, flags: DataFrame, buckets: int) -> DataFrame:
                 else:
                     sent[t].append((around[p - a :], around[: p - a], d, n))
             if alone:
-                yield _suffix_row(row["run"], None, [n for n, _ in alone], [m for _, m in alone], None)
+                some = (row["run"] ^ row["run"] >> 33) % buckets  # any will do, if runs spread evenly
+                yield _suffix_row(row["run"], some, [n for n, _ in alone], [m for _, m in alone], None)
             for bucket, found in sent.items():
                 found.sort()
                 common, before = [], b""
@@ -186,7 +188,8 @@ def suffix_runs(runs: DataFrame, flags: DataFrame, buckets: int) -> DataFrame:
                 packed = zstandard.compress(pickle.dumps(tuple(zip(*coded, strict=True)), protocol=5), 1)
                 yield _suffix_row(row["run"], bucket, None, None, packed)
 
-    return runs.join(own, "run").select("run", "ids", "ends", "text", "flags").mapInArrow(send, SUFFIXES)
+    # A left join, as the last step has, lets Spark shuffle the texts once for both.
+    return runs.join(own, "run", "left").select("run", "ids", "ends", "text", "flags").mapInArrow(send, SUFFIXES)
 
 
 def _suffix_row(*values) -> pa.RecordBatch:
@@ -262,9 +265,10 @@ def repeated_passages(same_seed: list[tuple[bytes, bytes, int, int, int]]) -> It
 
 
 def settle(part: pa.Table) -> pa.Table:
-    """Merge the suffix runs of one bucket and settle the passages of every seed."""
+    """Merge the suffix runs of one bucket and settle the passages of every seed; rows settled before pass through."""
     out, group = [], []
-    rows = part.to_pylist()
+    sent = part["suffixes"].is_valid()
+    rows = part.filter(sent).select(["run", "suffixes"]).to_pylist()
     for common, suffix, (head, doc, run, seed) in merge_suffixes([_read_run(r) for r in rows]):
         if common < SEED and group:
             out += repeated_passages(group) if len(group) > 1 else ()
@@ -277,7 +281,9 @@ def settle(part: pa.Table) -> pa.Table:
         by_run[run][1].append(bits)
     kinds = (pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()))
     columns = (list(by_run), [s for s, _ in by_run.values()], [b for _, b in by_run.values()])
-    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["run", "seed", "passages"])
+    merged = pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["run", "seed", "passages"])
+    alone = part.filter(pc.invert(sent)).select(merged.column_names)
+    return pa.concat_tables([merged, alone.cast(merged.schema)])
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -292,10 +298,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     runs = stored(pack_runs(docs), "passage-runs")
     buckets = max(1, -(-(runs.agg(F.sum("bytes")).first()[0] or 0) // MERGED_BYTES))
-    suffixes = stored(suffix_runs(runs, shared_seeds(runs, buckets), buckets), "passage-suffixes")
-    merged = suffixes.filter("bucket IS NOT NULL").groupBy("bucket").applyInArrow(settle, "run long, seed array<int>, passages array<int>")
-    alone = suffixes.filter("bucket IS NULL").select("run", "seed", "passages")
-    found = merged.union(alone).groupBy("run").agg(F.collect_list(F.struct("seed", "passages")).alias("found"))
+    suffixes = suffix_runs(runs, shared_seeds(runs, buckets), buckets)
+    settled = suffixes.groupBy("bucket").applyInArrow(settle, "run long, seed array<int>, passages array<int>")
+    found = settled.groupBy("run").agg(F.collect_list(F.struct("seed", "passages")).alias("found"))
 
     def cut(batches):
         for row in _each_row(batches):
