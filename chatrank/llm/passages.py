@@ -248,18 +248,40 @@ def _read_run(row: dict) -> Iterator[tuple[int, bytes, tuple]]:
         yield common, suffix, (head, doc, row["run"], seed)
 
 
-def repeated_passages(same_seed: list[tuple[bytes, bytes, int, int, int]]) -> Iterator[tuple[int, int, int]]:
-    """Of suffixes with one seed, the passages (as bits from the first one) that a smaller document also holds."""
-    smallest: dict[bytes, int] = {}
-    for suffix, head, doc, _, _ in same_seed:
-        around = head + suffix
-        for i in range(len(around) - MATCH + 1):
-            passage = around[i : i + MATCH]
-            if smallest.get(passage, LAST_ID) >= doc:
+def repeated_passages(same_seed: list[tuple[int, bytes, bytes, int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Of sorted suffixes with one seed, the passages (as bits from the first one) that a smaller document also holds.
+
+    Equal surroundings are settled by the smallest document that has them. Of
+    the others, only passages that end within a prefix shared with a neighbour
+    can repeat. Equal passages have the seed at the same place, so one place
+    at a time is compared, which bounds the memory a frequent seed takes.
+    """
+    least: dict[tuple[bytes, bytes], int] = {}
+    shares, known = [], 0
+    for common, suffix, head, doc, _, _ in same_seed:
+        known = min(known, common)
+        if least.setdefault((head, suffix), doc) > doc:
+            least[head, suffix] = doc
+        if len(least) > len(shares):
+            shares.append(known)
+            known = MATCH
+    looks = []
+    for (head, suffix), before, after in zip(least, shares, [*shares[1:], 0], strict=True):
+        if MATCH - max(before, after) <= len(head):
+            looks.append((MATCH - max(before, after), len(head), head + suffix, least[head, suffix], (head, suffix)))
+    repeats: dict[tuple[bytes, bytes], int] = {}
+    for back in range(REACH if len(looks) > 1 else 0):
+        smallest: dict[bytes, int] = {}
+        met = [(around[at - back : at - back + MATCH], doc, at - back, key) for low, at, around, doc, key in looks if low <= back <= at]
+        for passage, doc, _, _ in met:
+            if smallest.setdefault(passage, doc) > doc:
                 smallest[passage] = doc
-    for suffix, head, doc, run, seed in same_seed:
-        around = head + suffix
-        bits = sum(1 << i for i in range(len(around) - MATCH + 1) if smallest[around[i : i + MATCH]] < doc)
+        for passage, doc, start, key in met:
+            if smallest[passage] < doc:
+                repeats[key] = repeats.get(key, 0) | 1 << start
+    for _, suffix, head, doc, run, seed in same_seed:
+        every = (1 << (len(head) + len(suffix) - MATCH + 1)) - 1
+        bits = every if least[head, suffix] < doc else repeats.get((head, suffix), 0)
         if bits:
             yield run, seed, bits
 
@@ -273,7 +295,7 @@ def settle(part: pa.Table) -> pa.Table:
         if common < SEED and group:
             out += repeated_passages(group) if len(group) > 1 else ()
             group = []
-        group.append((suffix, head, doc, run, seed))
+        group.append((common, suffix, head, doc, run, seed))
     out += repeated_passages(group) if len(group) > 1 else ()
     by_run = defaultdict(lambda: ([], []))
     for run, seed, bits in out:
