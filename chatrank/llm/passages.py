@@ -32,9 +32,9 @@ SEED = 20
 REACH = MATCH - SEED + 1
 
 #: Text of one run, text hashed at a time, and text for which one task merges the seeds.
-RUN_CHARS = 6_000_000
+RUN_CHARS = 3_000_000
 SLICE_BYTES = 1_000_000
-MERGED_BYTES = 8_000_000
+MERGED_BYTES = 4_000_000
 
 LAST_ID = 2**63 - 1
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd multiplier that spreads bits
