@@ -1,9 +1,11 @@
 """Streams read the whole feed in several micro-batches, restart once, and equal the batch results."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from chatrank.operators import moderation, routing, sequential
 from chatrank.plans import streams
+from chatrank.sources import schemas
 from chatrank.sources.tables import Tables
 
 
@@ -27,6 +29,27 @@ def test_flood_stream_equals_batch(spark, sf001):
     assert rows(streams.flood_filter_stream(spark, sf001)) == rows(moderation.flood_filter_chain(cands))
 
 
+@pytest.fixture(scope="module")
+def late_feed(spark, sf0001, tmp_path_factory):
+    """The feed with made-up disorder: some updates arrive last, whatever their time, and some messages come again 20 minutes later."""
+    folder = str(tmp_path_factory.mktemp("late"))
+    updates = Tables(spark, sf0001).updates.dropDuplicates(["seq"])
+    moved = updates.withColumn("seq", F.when(F.col("seq") % 10 == 0, F.col("seq") + 10**9).otherwise(F.col("seq")))
+    again = updates.where("seq % 7 = 0").withColumns({"seq": F.col("seq") + 2 * 10**9, "ts": F.col("ts") + F.expr("INTERVAL 20 MINUTES")})
+    moved.unionByName(again).write.parquet(folder + "/updates.parquet")
+    return folder
+
+
+def test_late_events_and_copies_change_no_result(spark, late_feed):
+    updates = Tables(spark, late_feed).updates
+    assert rows(streams.cooldown_filter_stream(spark, late_feed)) == rows(sequential.cooldown_filter(updates))
+    assert rows(streams.quota_filter_stream(spark, late_feed)) == rows(sequential.quota_filter(updates))
+    cands = routing.message_candidates(updates, spark.createDataFrame([], schemas.SUPERGROUPS))
+    want = moderation.flood_filter_chain(cands.select("msg_id", "group_id", "user_id", "message_date"))
+    found = streams.flood_filter_stream(spark, late_feed)
+    assert rows(found) == rows(want) and found.count() == want.count()
+
+
 def test_ingest_rerun_of_stream_keeps_one_copy(spark, sf0001, tmp_path):
     root = str(tmp_path / "ingest")
     first = rows(streams.ingest_updates(spark, sf0001, root=root + "/a"))
