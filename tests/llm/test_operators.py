@@ -159,3 +159,48 @@ def test_licences_in_other_spellings(spark):
     docs = spark.createDataFrame([(1, text), (2, "the Apache License is long"), (3, None)], "doc_id long, text string")
     assert {r.doc_id: r.licences for r in licences.licensed_documents(docs).collect()} == {1: ["Apache-2.0"], 2: [], 3: []}
     assert re.match("[a-z ]+$", licences.canonical_lines("Some, Words!")[0])
+
+
+APACHE_HEADER = """# Copyright 2020 A. Person
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     https://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License.
+
+import os
+"""
+GPL_HEADER = """/*
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details.
+ */
+int main() {}
+"""
+
+
+def test_complete_licences_and_file_headers(spark):
+    files = {"Apache-2.0": "Apache-2.0", "MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    files |= {f"{name}-only": name for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0")}
+    folder = Path(licences.__file__).parent / "licence_texts"
+    cases = [(licence, "A made-up introduction.\n\n" + (folder / f"{name}.txt").read_text()) for licence, name in files.items()]
+    bsd = licences.BSD_CONDITIONS.format("1. ", "2. ") + "\n" + licences.BSD_NAMES.format("3. ").replace("the copyright holder", "Some Firm")
+    cases += [("BSD-3-Clause", bsd + "\n\n" + licences.BSD_DISCLAIMER.replace("COPYRIGHT HOLDERS AND CONTRIBUTORS", "AUTHORS"))]
+    cases += [("BSD-2-Clause", licences.BSD_CONDITIONS.format("* ", "* ") + "\n" + licences.BSD_DISCLAIMER)]
+    cases += [("Apache-2.0", APACHE_HEADER), ("GPL-2.0-or-later", GPL_HEADER)]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licences.licensed_documents(docs).collect()}
+    assert [found[i] for i in range(len(cases))] == [[licence] for licence, _ in cases]
