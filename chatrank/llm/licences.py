@@ -1,7 +1,7 @@
 """Licence scans by canonical digest: known licence texts and notices, whatever their spelling.
 
 A text is brought to a canonical form (lower case, no punctuation, no
-copyright lines, one spelling) and hashed. Every run of whole lines of a
+copyright statements, one spelling) and hashed. Every run of whole lines of a
 document that starts like a known text is hashed too, and joined to the
 digests of the known texts.
 """
@@ -49,7 +49,20 @@ SPELLINGS = {
     "wilful": "willful",
 }
 
-COPYRIGHT_LINE = re.compile(r"\W*(copyright\b|\(c\)|©|all rights reserved)", re.IGNORECASE)
+#: A copyright statement at the start of a line: the word or sign with a sign, year, placeholder or holder after it, up
+#: to the end of the line or to words that begin a notice. Sentences that merely begin with the word copyright are none.
+COPYRIGHT = re.compile(
+    r"""(?:(?!\([cC]\)|©)[\W_])*
+    (?:
+        (?: (?i:copyright)\b (?: [\s:,]* (?: \([cC]\) | © | [<\[{] | \d{4} | (?:19|20)yy | yyyy | (?i:by)\b )
+            | \s+ (?!(?i:holders?|owners?|notices?|licen[cs]\w*|laws?|acts?|treat\w+|statements?|disclaimers?|and|or|in|is|to|of)\b) [A-Z](?:[a-z]|\.) )
+          | \([cC]\)\s*(?:copyright\s*)?\d{4}
+          | © )
+        .*? (?= \b(?i:all\ rights\ reserved|licen[cs]ed|released|distributed|permission|redistribution|spdx|this|under\ the)\b | $ )
+    )?
+    (?: [\W_]* (?i:all\ rights\ reserved)\b )?""",
+    re.VERBOSE,
+)
 WORD = re.compile(r"[^\W_]+")
 
 #: A text found in a document starts with a line; this many of its first words tell where to look.
@@ -180,8 +193,8 @@ def known_texts() -> list[tuple[str, str]]:
 
 
 def canonical_lines(text: str) -> list[str]:
-    """The canonical form of every line that holds words and is no copyright line."""
-    lines = (WORD.findall(line.lower()) for line in text.splitlines() if not COPYRIGHT_LINE.match(line))
+    """The canonical form of every line that holds words besides copyright statements."""
+    lines = (WORD.findall(line[COPYRIGHT.match(line).end() :].lower()) for line in text.splitlines())
     return [" ".join([SPELLINGS.get(w, w) for w in words]) for words in lines if words]
 
 

@@ -204,3 +204,28 @@ def test_complete_licences_and_file_headers(spark):
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
     found = {r.doc_id: r.licences for r in licences.licensed_documents(docs).collect()}
     assert [found[i] for i in range(len(cases))] == [[licence] for licence, _ in cases]
+
+
+@pytest.mark.parametrize(
+    ("text", "found"),
+    [
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided "
+         "that the above\ncopyright notice and this permission notice appear in all copies.", ["ISC"]),
+        ("Copyright 2020 A. Licensed under the MIT License.", ["MIT"]),
+        ("(c) 2020 A. Person. All rights reserved.\nReleased under\nthe MIT License.\n \nMore.", ["MIT"]),
+        ("© A. Person\n \nLicensed under the MIT\nLicense.\n \nMore.", ["MIT"]),
+    ],
+)
+def test_only_copyright_statements_are_left_out(text, found):
+    texts = licences.known_texts()
+    finder = licences.Finder([t for _, t in texts])
+    names = {key: licence for (licence, _), key in zip(texts, finder.digests, strict=True)}
+    assert [names[key] for key in finder.find(text)] == found
+
+
+def test_copyright_statements():
+    for line in ("Copyright (C) 1989, 1991 Free Software Foundation, Inc.", "# Copyright (c) <year> <name>", "copyright by A. Person",
+                 "Copyright The Regents of the University.", "All rights reserved.", "(C) 2001 Some Firm", "Copyright [yyyy] [name of owner]"):
+        assert licences.canonical_lines(line) == []
+    for line in ("copyright notice, this list of conditions", "COPYRIGHT HOLDERS AND CONTRIBUTORS", "Copyright License. Subject to", "(c) You must retain"):
+        assert licences.canonical_lines(line) == [" ".join(licences.WORD.findall(line.lower()))]
