@@ -133,6 +133,14 @@ def test_personal_data_keeps_pattern_spans_and_adds_looser_ones():
     assert personal_data.all_spans("plain words, 3 apples and version 2.0", field) == ([], [])
 
 
+def test_well_formed_numbers_in_a_list_leave_the_looser_ones():
+    field = personal_data.ShapeField(personal_data.read_labelled(personal_data.LABELLED))
+    text = "(555) 555-0173\n+1 (555) 555-0142\n555-555-0118\n+44 20 7946 0958"  # made-up numbers
+    base, spans = personal_data.all_spans(text, field)
+    assert [text[a:b] for a, _, b in base] == text.split("\n")[1::2]
+    assert [text[a:b] for a, _, b in spans] == text.split("\n")
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     rows = [(i, draw.normal(size=8).round(1).tolist()) for i in range(900)] + [(900, None), (901, [1.0] * 7 + [None]), (902, [float("nan")] * 8)]
