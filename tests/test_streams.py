@@ -50,6 +50,14 @@ def test_late_events_and_copies_change_no_result(spark, late_feed):
     assert rows(found) == rows(want) and found.count() == want.count()
 
 
+def test_late_messages_count_in_flood_windows(spark, late_feed):
+    updates = Tables(spark, late_feed).updates
+    msgs = updates.where(routing.route(updates) == "group_message").withColumnsRenamed({"chat_id": "group_id", "ts": "message_date"})
+    found = streams.flood_windows_stream(spark, late_feed, limit=2, seconds=3600)
+    want = moderation.flood_windows(msgs, 2, 3600)
+    assert rows(found) == rows(want) and found.count() == want.count() > 0
+
+
 def test_ingest_rerun_of_stream_keeps_one_copy(spark, sf0001, tmp_path):
     root = str(tmp_path / "ingest")
     first = rows(streams.ingest_updates(spark, sf0001, root=root + "/a"))
