@@ -193,10 +193,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """One document of each near-duplicate group, that with the smallest ``doc_id``, with all its columns.
 
-    Rows that repeat the identifier that stays are reduced to one row; rows without an identifier stay.
+    Of rows that repeat this identifier within a group the first stays; rows without an identifier all stay.
     """
-    found = near_duplicates(docs, shingle, radius)
-    kept = stored(found.filter("doc_id = component_id OR doc_id IS NULL").select(F.col("doc_id").alias("_kept_id")), "near-kept")
-    out = docs.join(kept.distinct(), docs["doc_id"].eqNullSafe(F.col("_kept_id")), "left_semi")
-    repeated = kept.filter("_kept_id IS NOT NULL").groupBy("_kept_id").count().filter("count > 1")
-    return out if repeated.isEmpty() else out.dropDuplicates(["doc_id"])
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "near-rows")
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle, radius)
+    groups = found.select(F.col("doc_id").alias("_row"), "component_id")
+    named = rows.filter("doc_id IS NOT NULL").select("_row", "doc_id").join(groups, "_row")
+    first = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    kept = first.unionByName(rows.filter("doc_id IS NULL").select("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

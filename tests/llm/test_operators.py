@@ -237,3 +237,10 @@ def test_copyright_statements():
         assert licences.canonical_lines(line) == []
     for line in ("copyright notice, this list of conditions", "COPYRIGHT HOLDERS AND CONTRIBUTORS", "Copyright License. Subject to", "(c) You must retain"):
         assert licences.canonical_lines(line) == [" ".join(licences.WORD.findall(line.lower()))]
+
+
+def test_near_copies_go_row_by_row(spark):
+    other = " ".join(reversed(LINE.split()))
+    rows = [(None, LINE), (None, other), (7, LINE), (7, LINE), (7, other), (8, other), (9, LINE)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, LINE), (None, other), (7, LINE), (7, other)], key=str)
