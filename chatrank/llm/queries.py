@@ -8,7 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatrank.llm import bpe, exact_copies, licences, mixing, passages, personal_data, simhash, token_counts, top_k, toxicity
+from chatrank.llm import (
+    alignment, bpe, exact_copies, licences, manifest, mixing, passages, personal_data, quality, simhash, token_counts, top_k, toxicity,
+)
 from chatrank.llm.rows import read_documents
 
 
@@ -71,3 +73,23 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How many tokens does every document have, and which exceed 512?"""
     return token_counts.token_counts(read_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json", tokenizer_dir), 512)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely is every document a good one? A fifth of them, by identifier, is held out from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = read_documents(spark, tables_dir, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scores = quality.quality_scores(read_documents(spark, tables_dir), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How do the tokens of two tokenizers fit together in every document?"""
+    pieces = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    return alignment.aligned_tokens(read_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json", tokenizer_dir), pieces)
+
+
+def manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Does a manifest of all documents tell which ones were changed? A third of them, by identifier, is."""
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.lit(False))
+    return manifest.tampering_report(read_documents(spark, tables_dir), tampered)
