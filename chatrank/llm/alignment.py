@@ -33,7 +33,7 @@ from chatrank.llm.merges import Merges, byte_letters
 from chatrank.llm.rows import documents, stored, text_batches
 
 #: Characters of text whose documents form one chunk; a longer text is one of its own.
-CHUNK = 4_000_000
+CHUNK = 1_000_000
 
 #: How byte-level tokenizers cut a text into pieces that are encoded on their own.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -74,6 +74,11 @@ def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.nda
     return at, np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times) + first[at]
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each of the ordered values is the last of its kind."""
+    return np.append(values[1:] != values[:-1], True)[: len(values)]
+
+
 class Side:
     """One tokenizer: the bytes of every token number and the token numbers of texts."""
 
@@ -141,7 +146,7 @@ class Aligner:
         (a, n_a, ends_a), (b, n_b, ends_b) = sides
         group_a, group_b = group_ends(ends_a, ends_b)
         stops = np.cumsum([len(r) if ok else 0 for r, ok in zip(raws, whole, strict=True)])
-        last = np.unique(group_a)
+        last = group_a[_changes(group_a)]
         written = self._written(a, group_a, b, group_b)
         groups = np.diff(np.searchsorted(last, stops, side="right"), prepend=0)
         upto = np.concatenate([[0], np.cumsum(n_a + n_b)]).tolist()
@@ -157,8 +162,8 @@ class Aligner:
     def _written(self, a: np.ndarray, group_a: np.ndarray, b: np.ndarray, group_b: np.ndarray) -> list[str]:
         """All tokens with the sign after each, group by group, those of the first tokenizer first."""
         sign_a, sign_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
-        sign_a[np.append(group_a[1:] != group_a[:-1], True)[: len(a)]] = 1
-        sign_b[np.append(group_b[1:] != group_b[:-1], True)[: len(b)]] = 2
+        sign_a[_changes(group_a)] = 1
+        sign_b[_changes(group_b)] = 2
         code = np.concatenate([a * len(SIGNS) + sign_a, (b + len(self.a.tokens)) * len(SIGNS) + sign_b])
         order = np.argsort(np.concatenate([group_a * 2, group_b * 2 + 1]), kind="stable")
         return list(map((self.a.written + self.b.written).__getitem__, code[order].tolist()))
@@ -178,7 +183,8 @@ def _chunks(docs: DataFrame, make: Callable[[], Aligner]) -> DataFrame:
         for ids, texts in text_batches(batches, CHUNK):
             found = aligner.align(texts)
             pairs, link = np.unique(found["a"] * size + found["b"], return_inverse=True)
-            held = np.unique(found["text"] * len(pairs) + link) % max(1, len(pairs))
+            held = np.sort(found["text"] * len(pairs) + link)
+            held = held[_changes(held)] % max(1, len(pairs))
             stops = np.searchsorted(found["text"], np.arange(len(texts) + 1))
             columns = {n: pa.array(found[n]) for n in ("n_a", "n_b", "n_groups", "groups_sha256")}
             columns |= {
