@@ -82,6 +82,9 @@ JOBS = {
     "cooldown_filter": moderation_jobs.cooldown_filter,
     "quota_filter": moderation_jobs.quota_filter,
     "publish_leaderboards": publish.publish_leaderboards,
+    "related_groups": reports.related_groups,
+    "replay_group_state": tables_jobs.replay_group_state,
+    "replay_user_state": tables_jobs.replay_user_state,
     "group_rank_profile": publish.group_rank_profile,
     "dropped_from_rankings": publish.dropped_from_rankings,
     "render_leaderboard_pages": publish.render_leaderboard_pages,

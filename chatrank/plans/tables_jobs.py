@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatrank.operators import lookups, maintenance, routing
+from chatrank.operators import histories, lookups, maintenance, routing
 from chatrank.sources.tables import Tables
 
 MAINTENANCE_AS_OF = "2025-02-10 00:00:00"
@@ -163,3 +163,15 @@ def log_member_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retained_members(spark: SparkSession, tables_dir: str, as_of=MAINTENANCE_AS_OF) -> DataFrame:
     """Member snapshots kept by the one-month retention (undated rows stay)."""
     return maintenance.apply_retention(Tables(spark, tables_dir).members, "updated_date", as_of)
+
+
+def replay_group_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How does the groups table stand after updates, settings, bans and call outcomes, in the order they happened?"""
+    t = Tables(spark, tables_dir)
+    return histories.replay_group_state(t.supergroups, t.updates, t.setting_changes, t.ban_actions, t.chat_outcomes)
+
+
+def replay_user_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How does the users table stand after private messages, settings and refused digests, in the order they happened?"""
+    t = Tables(spark, tables_dir)
+    return histories.replay_user_state(t.users, t.updates, t.setting_changes, t.chat_outcomes)
