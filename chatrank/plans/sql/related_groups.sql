@@ -2,8 +2,8 @@
 WITH wrote AS (
   SELECT DISTINCT m.group_id, m.user_id
   FROM messages m JOIN supergroups g USING (group_id)
-  WHERE m.user_id IS NOT NULL AND m.message_date <= TIMESTAMP '2025-02-09 12:00:00'
-    AND g.bot_inside AND (g.banned_until IS NULL OR g.banned_until < TIMESTAMP '2025-02-09 12:00:00')
+  WHERE m.user_id IS NOT NULL AND m.message_date <= TIMESTAMPTZ '2025-02-09 12:00:00+00'
+    AND g.bot_inside AND (g.banned_until IS NULL OR g.banned_until < TIMESTAMPTZ '2025-02-09 12:00:00+00')
 ), sizes AS (SELECT group_id, count(*) AS size FROM wrote GROUP BY group_id
 ), pairs AS (
   SELECT a.group_id, b.group_id AS related_id, count(*) AS n_shared

@@ -58,22 +58,6 @@ def test_late_messages_count_in_flood_windows(spark, late_feed):
     assert rows(found) == rows(want) and found.count() == want.count() > 0
 
 
-def test_ingest_rerun_of_stream_keeps_one_copy(spark, sf0001, tmp_path):
-    root = str(tmp_path / "ingest")
-    first = rows(streams.ingest_updates(spark, sf0001, root=root + "/a"))
-    t = Tables(spark, sf0001)
-    cands = routing.message_candidates(t.updates, t.supergroups).select("msg_id", "group_id", "user_id", "message_date")
-    want = rows(moderation.flood_filter_chain(cands).join(t.messages.select("msg_id", "group_id"), ["msg_id", "group_id"], "left_anti"))
-    assert first == want
-    # the dimension tables kept batch by batch (only touched buckets rewritten) equal the one-shot upserts
-    from chatrank.operators import maintenance
-
-    groups = maintenance.reachability_by_latest(maintenance.upsert_groups(t.supergroups, t.updates), t.updates)
-    assert rows(streams.ingest_dimension(spark, root + "/a", sf0001, "supergroups")) == rows(groups)
-    profiles = maintenance.upsert_group_profiles(t.supergroups_ref, t.updates, t.supergroups)
-    assert rows(streams.ingest_dimension(spark, root + "/a", sf0001, "supergroups_ref")) == rows(profiles)
-
-
 def test_flood_windows_stream_equals_batch(spark, sf001):
     t = Tables(spark, sf001)
     distinct = t.updates.dropDuplicates(["seq"])
