@@ -37,6 +37,10 @@ PHRASES = {
         "vote_card": "Your rating of %s: %s (%s)",
         "new": "new",
         "adult": "adult",
+        "no_vote": "no vote yet",
+        "no_handle": "name a group by its handle, such as @group",
+        "unknown_group": "no group is known as %s",
+        "age": "statistics are %d h %d min old",
     },
     "it": {
         "board_messages": "Gruppi più attivi della settimana",
@@ -59,6 +63,10 @@ PHRASES = {
         "vote_card": "Il tuo voto per %s: %s (%s)",
         "new": "nuovo",
         "adult": "adulti",
+        "no_vote": "ancora nessun voto",
+        "no_handle": "indica un gruppo con il suo nome utente, ad esempio @gruppo",
+        "unknown_group": "nessun gruppo conosciuto come %s",
+        "age": "statistiche di %d h %d min fa",
     },
     "pt": {
         "board_messages": "Grupos mais ativos da semana",
@@ -81,6 +89,10 @@ PHRASES = {
         "vote_card": "Sua avaliação de %s: %s (%s)",
         "new": "novo",
         "adult": "adulto",
+        "no_vote": "ainda sem voto",
+        "no_handle": "indique um grupo pelo nome de usuário, como @grupo",
+        "unknown_group": "nenhum grupo conhecido como %s",
+        "age": "estatísticas de %d h %d min atrás",
     },
 }
 

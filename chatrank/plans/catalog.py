@@ -17,6 +17,7 @@ JOBS = {
     "rank_profile_lookup": requests.rank_profile_lookup,
     "all_board_pages": requests.all_board_pages,
     "group_board_pages": requests.group_board_pages,
+    "reply_outbox": requests.reply_outbox,
     "eligible_groups": boards.eligible_groups,
     "in_period": boards.in_period,
     "group_message_counts": boards.group_message_counts,
