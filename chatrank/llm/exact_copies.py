@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatrank.llm.rows import ASCII_SPACE, stored
+from chatrank.llm.rows import ASCII_SPACE, numbered
 from chatrank.session import run_dir
 
 #: Keep state on disk rather than in memory, and close a store once its batch is stored, which frees its local files.
@@ -47,14 +47,17 @@ def _disk_backed_state(spark: SparkSession):
 
 
 def arrival_records(docs: DataFrame, digest=sha256) -> DataFrame:
-    """One light record for each row: digest of the normalised text, length, identifier and content locator."""
+    """One light record for each row: digest of the normalised text, length, identifier, content locator and row number.
+
+    Rows that bring a number in ``_row`` keep it.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select(
         "doc_id",
         F.length(text).cast("long").alias("n_chars"),
         digest(without_space(text)).alias("digest"),
         F.input_file_name().alias("stored_in"),
-        F.monotonically_increasing_id().alias("row_no"),
+        (F.col("_row") if "_row" in docs.columns else F.monotonically_increasing_id()).alias("row_no"),
     )
 
 
@@ -127,6 +130,11 @@ def exact_copies(docs: DataFrame, digest=sha256, files_per_batch: int | None = N
     ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``, one row per row
     of ``docs``; other columns of ``docs`` are ignored.
     """
+    return _judged(docs, digest, files_per_batch).drop("row_no")
+
+
+def _judged(docs: DataFrame, digest=sha256, files_per_batch: int | None = None) -> DataFrame:
+    """What ``exact_copies`` returns, with the number of every row."""
     spark = docs.sparkSession
     folder = run_dir(spark, "exact-copies")
     arrivals = arrival_records(docs, digest)
@@ -138,6 +146,7 @@ def exact_copies(docs: DataFrame, digest=sha256, files_per_batch: int | None = N
         .parquet(f"{folder}/arrivals")
         .join(state, "digest")
         .select(
+            "row_no",
             "doc_id",
             F.col("best.keep_id").alias("keep_id"),
             "group_size",
@@ -150,10 +159,8 @@ def exact_copies(docs: DataFrame, digest=sha256, files_per_batch: int | None = N
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without exact copies, with all their columns.
 
-    Of rows that repeat one document with one text, a single row stays.
+    Rows are decided one by one, so a missing or repeated identifier doesn't matter.
     """
-    found = stored(exact_copies(docs).select("doc_id", "kept"), "exact-copies-found")
-    kept = found.filter("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    out = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
-    repeated = found.groupBy("doc_id").count().filter("count > 1")
-    return out if repeated.isEmpty() else out.dropDuplicates(["doc_id", "text"])
+    rows = numbered(docs, "exact-rows")
+    kept = _judged(rows).filter("kept").select(F.col("row_no").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

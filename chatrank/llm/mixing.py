@@ -5,7 +5,7 @@ target weights holds the golden-ratio point ``frac(i * phi)``, which spreads
 every source evenly over the whole mix. The slots of a source are numbered,
 and its k-th slot takes the k-th block of an equal number of words from the
 source's shuffled documents, starting again at the first document when they
-run out.
+run out. Once a source has given its target, its further slots stay empty.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatrank.llm.rows import ASCII_SPACE, stored
+from chatrank.llm.rows import ASCII_SPACE, numbered, stored
 
 GOLDEN = (math.sqrt(5) - 1) / 2
 
@@ -29,9 +29,9 @@ SLOTS_PER_PART = 4096
 
 
 def word_sizes(docs: DataFrame) -> DataFrame:
-    """Row number, identifier, source and number of words (runs without ASCII white space) of every document."""
+    """Row number (that in ``_row`` if there is one), identifier, source and number of words (runs without ASCII white space) of every document."""
     return docs.select(
-        F.monotonically_increasing_id().alias("row_no"),
+        (F.col("_row") if "_row" in docs.columns else F.monotonically_increasing_id()).alias("row_no"),
         "doc_id",
         "source",
         F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(f"[^{ASCII_SPACE}]+")).cast("long").alias("size"),
@@ -73,27 +73,29 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most:
 
 
 def schedule(targets: DataFrame, block: int) -> DataFrame:
-    """Slots of the mix: their place ``slot``, their source and their number ``k`` within the source."""
+    """Slots of the mix: their place ``slot``, their source and their number ``k`` within the source.
+
+    Sources share the slots by their numbers of blocks. Among the first n
+    golden-ratio points no gap is wider than 2 / n, so twice as many slots as
+    blocks have one for every block of every source.
+    """
     spark = targets.sparkSession
-    total = targets.agg(F.sum("words")).first()[0] or 0
-    slots = -(-total // block)
-    by_name = Window.orderBy(F.col("source").asc_nulls_last())
-    upto = F.sum("words").over(by_name.rowsBetween(Window.unboundedPreceding, 0)) / F.lit(float(max(total, 1)))
-    shares = (
-        targets.filter("words > 0")
-        .select("source", upto.alias("high"), (upto - F.col("words") / F.lit(float(max(total, 1)))).alias("low"))
-        .withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS))))
-    )
+    shares = targets.filter("words > 0").select("source", F.ceil(F.col("words") / block).alias("blocks"))
+    total = shares.agg(F.sum("blocks")).first()[0] or 0
+    upto = F.sum("blocks").over(Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0))
+    shares = shares.select(
+        "source", "blocks", (upto / F.lit(float(max(total, 1)))).alias("high"), ((upto - F.col("blocks")) / F.lit(float(max(total, 1)))).alias("low")
+    ).withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS))))
     # i = a * 2^20 + b keeps the products small, so that the fraction stays exact enough for very long mixes.
     turn = F.shiftright("id", 20) * F.lit(math.fmod(GOLDEN * 2**20, 1.0)) + (F.col("id") % 2**20) * F.lit(GOLDEN)
-    points = spark.range(slots).select(F.col("id").alias("slot"), (turn - F.floor(turn)).alias("point"))
+    points = spark.range(2 * total).select(F.col("id").alias("slot"), (turn - F.floor(turn)).alias("point"))
     drawn = (
         points.withColumn("cell", F.floor(F.col("point") * CELLS))
         .join(shares, "cell")
         .filter("point >= low AND point < high")
-        .select("slot", "source", F.floor(F.col("slot") / SLOTS_PER_PART).alias("part"))
+        .select("slot", "source", "blocks", F.floor(F.col("slot") / SLOTS_PER_PART).alias("part"))
     )
-    return _numbered(drawn, F.lit(1), ["slot"], "k").select("slot", "source", "k")
+    return _numbered(drawn, F.lit(1), ["slot"], "k").filter("k < blocks").select("slot", "source", "k")
 
 
 def _numbered(rows: DataFrame, amount, order: list, out: str) -> DataFrame:
@@ -121,11 +123,10 @@ def _numbered(rows: DataFrame, amount, order: list, out: str) -> DataFrame:
 
 
 def mix_pieces(sizes: DataFrame, targets: DataFrame, most: int = 3, block: int = 1024, seed: int = 17) -> DataFrame:
-    """The mix, piece by piece: ``slot``, ``source``, ``row_no``, ``doc_id``, first word ``start`` and number of ``words``.
+    """The mix, piece by piece: ``slot``, ``source``, ``row_no``, ``doc_id``, ``turn``, first word ``start`` and number of ``words``.
 
-    Reading the pieces in the order of (slot, start of the block) gives the
-    mixed corpus. Blocks for which a source drew no slot, at most a few for
-    each source, follow after the last slot.
+    ``turn`` counts the times that the source started again. Reading the
+    pieces by slot, and within a slot as they lie in the block, gives the mix.
     """
     shuffled = F.xxhash64("doc_id", F.lit(seed))
     laid = _numbered(
@@ -136,8 +137,8 @@ def mix_pieces(sizes: DataFrame, targets: DataFrame, most: int = 3, block: int =
     )
     wanted = targets.filter("words > 0").select(F.col("source").alias("_from"), "source_size", F.col("words").alias("wanted"))
     rounds = laid.join(wanted, F.col("source").eqNullSafe(F.col("_from"))).withColumn(
-        "at", F.explode(F.transform(F.sequence(F.lit(0), F.lit(most - 1)), lambda j: F.col("first") + j * F.col("source_size")))
-    )
+        "turn", F.explode(F.sequence(F.lit(0), F.lit(most - 1)))
+    ).withColumn("at", F.col("first") + F.col("turn") * F.col("source_size"))
     ends = F.least(F.col("at") + F.col("size"), F.col("wanted"))
     pieces = (
         rounds.filter("at < wanted")
@@ -147,14 +148,8 @@ def mix_pieces(sizes: DataFrame, targets: DataFrame, most: int = 3, block: int =
         .withColumn("words", F.least(F.col("end"), (F.col("k") + 1) * block) - F.col("from"))
     )
     slots = schedule(targets, block).select("slot", F.col("source").alias("_slot_of"), F.col("k").alias("_k"))
-    after = F.lit(2**40) + F.col("k")
-    return pieces.join(slots, F.col("source").eqNullSafe(F.col("_slot_of")) & (F.col("k") == F.col("_k")), "left").select(
-        F.coalesce("slot", after).alias("slot"),
-        "source",
-        "row_no",
-        "doc_id",
-        (F.col("from") - F.col("at")).alias("start"),
-        "words",
+    return pieces.join(slots, F.col("source").eqNullSafe(F.col("_slot_of")) & (F.col("k") == F.col("_k"))).select(
+        "slot", "source", "row_no", "doc_id", "turn", (F.col("from") - F.col("at")).alias("start"), "words"
     )
 
 
@@ -180,17 +175,18 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most:
     )
 
 
-def apply_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3) -> DataFrame:
-    """The mixed documents with all their columns: each as often as the mix takes it, left out where it takes none.
+def apply_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, block: int = 1024) -> DataFrame:
+    """The mixed documents with all their columns, in the order of their slots: each as often as the mix takes it.
 
     At most one document of a source is taken in part; it counts as whole when
     the mix takes at least half of it. Documents without words are left out.
+    Rows are decided one by one, so a missing or repeated identifier doesn't matter.
     """
-    times = (
-        mixed_documents(docs, weights, most)
-        .groupBy(F.col("doc_id").alias("_mixed_id"))
-        .agg(F.max(F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")).alias("_times"))
-        .filter("_times > 0")
-    )
-    joined = docs.join(times, docs["doc_id"].eqNullSafe(times["_mixed_id"]))
-    return joined.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)
+    rows = numbered(docs, "mix-rows")
+    sizes = stored(word_sizes(rows), "mix-sizes")
+    targets = stored(source_targets(sizes, weights, most), "mix-targets")
+    pieces = mix_pieces(sizes, targets, most, block)
+    taken = pieces.groupBy(F.col("row_no").alias("_row"), "turn").agg(F.sum("words").alias("_words"), F.min("slot").alias("_slot"))
+    whole = taken.join(sizes.select(F.col("row_no").alias("_row"), "size"), "_row").filter("2 * _words >= size").select("_row", "_slot")
+    mixed = rows.join(whole, "_row")
+    return mixed.repartitionByRange("_slot", "_row").sortWithinPartitions("_slot", "_row").select(*docs.columns)

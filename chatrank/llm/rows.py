@@ -33,6 +33,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, job: str) -> DataFrame:
+    """The same rows, stored, with a number of their own in ``_row``; decisions by it hold for single rows, whatever their identifiers."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), job)
+
+
 def read_documents(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
     """One table of the folder, with the columns it has."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatrank.llm.components import components
-from chatrank.llm.rows import map_texts, stored
+from chatrank.llm.rows import map_texts, numbered, stored
 
 HASH_SEED = 42
 TILE = 1024
@@ -195,7 +195,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
 
     Of rows that repeat this identifier within a group the first stays; rows without an identifier all stay.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "near-rows")
+    rows = numbered(docs, "near-rows")
     found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle, radius)
     groups = found.select(F.col("doc_id").alias("_row"), "component_id")
     named = rows.filter("doc_id IS NOT NULL").select("_row", "doc_id").join(groups, "_row")

@@ -10,14 +10,15 @@ trusted.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatrank.llm.rows import documents, map_texts
+from chatrank.llm.rows import documents, map_texts, text_batches
 
 #: Hashed features, and a word's features: the word itself and its beginnings of these lengths.
 DIMENSIONS = 2**18
@@ -196,6 +197,12 @@ class ChainScorer:
         return out
 
 
+def fitted(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> list[Linear] | None:
+    """The chain fitted on the labelled documents, or None without labels of both kinds."""
+    sizes, features, known = labelled_features(docs, labels, most)
+    return fit_chain(sizes, features, known) if len(known) and len(set(known[:, -1])) == 2 else None
+
+
 def toxic_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, most_labelled: int = MOST_LABELLED) -> DataFrame:
     """Score every document with a chain fitted on the labelled ones.
 
@@ -205,11 +212,11 @@ def toxic_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRES
     features and is judged by the intercepts. Without labels of both kinds
     nothing can be learnt and no document is called toxic.
     """
-    sizes, features, known = labelled_features(docs, labels, most_labelled)
-    if len(known) == 0 or len(set(known[:, -1])) < 2:
+    chain = fitted(docs, labels, most_labelled)
+    if chain is None:
         none = F.array().cast("array<double>")
         return docs.select("doc_id", none.alias("probabilities"), F.lit(False).alias("toxic"))
-    sent = docs.sparkSession.sparkContext.broadcast(fit_chain(sizes, features, known))  # DIMENSIONS weights for each category
+    sent = docs.sparkSession.sparkContext.broadcast(chain)  # DIMENSIONS weights for each category
 
     def make():
         scorer = ChainScorer(sent.value)
@@ -223,7 +230,21 @@ def toxic_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRES
     return map_texts(docs, make, "doc_id long, probabilities array<double>, toxic boolean")
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that are not called toxic, with all their columns; rows without an identifier stay."""
-    found = toxic_documents(docs, labels, threshold).filter("toxic").select(F.col("doc_id").alias("_toxic_id"))
-    return docs.join(found, F.col("doc_id") == F.col("_toxic_id"), "left_anti")
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, most_labelled: int = MOST_LABELLED) -> DataFrame:
+    """The documents that are not called toxic, with all their columns.
+
+    Every row is judged by its own text as it passes, so a missing or repeated identifier doesn't matter.
+    """
+    chain = fitted(docs, labels, most_labelled)
+    if chain is None:
+        return docs
+    sent, at = docs.sparkSession.sparkContext.broadcast(chain), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = ChainScorer(sent.value)
+        for batch in batches:
+            texts = pa.RecordBatch.from_arrays([pa.array(range(len(batch))), batch.column(at).fill_null("")], names=["row", "text"])
+            toxic = [scorer.score(some)[:, -1] > threshold for _, some in text_batches([texts])]
+            yield batch.filter(pa.array(~np.concatenate(toxic))) if toxic else batch
+
+    return docs.mapInArrow(keep, docs.schema)
