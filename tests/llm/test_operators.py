@@ -39,6 +39,15 @@ def test_encoding_equals_the_library(docs):
         assert r.decoded_sha256 == hashlib.sha256(plain.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_addresses_in_long_runs_of_digits():
+    draw = random.Random(4)
+    slow = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    for _ in range(3000):
+        text = "".join(draw.choices("12..x ", k=draw.randint(0, 30)))
+        assert [m.span() for m in personal_data.IP.finditer(text)] == [m.span() for m in slow.finditer(text)]
+    assert personal_data.pattern_spans("7" * 1_000_000 + " 192.0.2.7") == [(1_000_001, 1, 1_000_010)]
+
+
 def test_counts_hold_at_every_prefix():
     plain, counter, draw = Tokenizer.from_str(COUNTER), token_counts.PrefixCounter(COUNTER), random.Random(5)
     signs = [*"abehinorst  '\n\t.,-1é\x1c", "'re", "日本", "   ", "ing"]
