@@ -176,8 +176,10 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most:
 
 
 def apply_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, block: int = 1024) -> DataFrame:
-    """The mixed documents with all their columns, in the order of their slots: each as often as the mix takes it.
+    """The mixed documents with all their columns, each as often as the mix takes it.
 
+    Every partition holds a random part of the mix in the order of its slots,
+    so that each file written from the result is a mix by itself.
     At most one document of a source is taken in part; it counts as whole when
     the mix takes at least half of it. Documents without words are left out.
     Rows are decided one by one, so a missing or repeated identifier doesn't matter.
@@ -188,5 +190,4 @@ def apply_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int =
     pieces = mix_pieces(sizes, targets, most, block)
     taken = pieces.groupBy(F.col("row_no").alias("_row"), "turn").agg(F.sum("words").alias("_words"), F.min("slot").alias("_slot"))
     whole = taken.join(sizes.select(F.col("row_no").alias("_row"), "size"), "_row").filter("2 * _words >= size").select("_row", "_slot")
-    mixed = rows.join(whole, "_row")
-    return mixed.repartitionByRange("_slot", "_row").sortWithinPartitions("_slot", "_row").select(*docs.columns)
+    return rows.repartition("_row").join(whole, "_row").sortWithinPartitions("_slot", "_row").select(*docs.columns)

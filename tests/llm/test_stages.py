@@ -69,10 +69,12 @@ def test_targets_equal_a_plain_computation(uneven):
 
 
 def test_the_schedule_decides_the_mix(uneven, monkeypatch):
-    mixed = [r.source for r in mixing.apply_mix(uneven, block=16).coalesce(1).collect()]
-    share = mixed.count("a") / len(mixed)
-    for at in range(0, len(mixed) // 2, 60):  # every part of the first half holds the sources in like shares
-        assert abs(mixed[at : at + 60].count("a") / 60 - share) < 0.25
+    placed = mixing.apply_mix(uneven, block=16).select("source", F.spark_partition_id().alias("part")).collect()
+    share = sum(r.source == "a" for r in placed) / len(placed)
+    for part in {r.part for r in placed}:
+        mixed = [r.source for r in placed if r.part == part]
+        half = mixed[: len(mixed) // 2]  # tells apart a mix from sources one after another
+        assert len(half) < 30 or abs(half.count("a") / len(half) - share) < 0.25
     whole = mixing.schedule
     monkeypatch.setattr(mixing, "schedule", lambda targets, block: whole(targets, block).limit(0))
     assert mixing.apply_mix(uneven, block=16).count() == 0
