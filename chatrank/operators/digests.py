@@ -66,14 +66,18 @@ def _regional_ranks(values: DataFrame, eligible: DataFrame) -> DataFrame:
 
 
 def group_weekly_digest(
-    messages: DataFrame, members: DataFrame, votes: DataFrame, supergroups: DataFrame, as_of=DEFAULT_AS_OF, m: int = 10
+    messages: DataFrame, members: DataFrame, votes: DataFrame, supergroups: DataFrame, as_of=DEFAULT_AS_OF, m: int = 10,
+    sender_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Per subscribed group: new and old values and ranks for messages, members, votes and active users."""
+    """Per subscribed group: new and old values and ranks for messages, members, votes and active users.
+
+    ``sender_counts`` are the counts of ``group_user_period_counts``, if the caller has them already.
+    """
     old_as_of = to_datetime(as_of) - dt.timedelta(days=7)
     eligible = eligible_groups(supergroups, as_of).select("group_id", "lang")
     recipients = group_digest_recipients(supergroups).select("group_id", "lang", "last_date")
 
-    shared = activity.group_user_period_counts(messages, as_of)
+    shared = activity.group_user_period_counts(messages, as_of) if sender_counts is None else sender_counts
     activity_counts = shared.groupBy("group_id").agg(
         F.sum("n_trailing").alias("msgs_new"),
         F.sum("n_prior").alias("msgs_old"),

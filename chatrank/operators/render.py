@@ -41,6 +41,7 @@ PHRASES = {
         "no_handle": "name a group by its handle, such as @group",
         "unknown_group": "no group is known as %s",
         "age": "statistics are %d h %d min old",
+        "as_of": "as of %s UTC",
     },
     "it": {
         "board_messages": "Gruppi più attivi della settimana",
@@ -67,6 +68,7 @@ PHRASES = {
         "no_handle": "indica un gruppo con il suo nome utente, ad esempio @gruppo",
         "unknown_group": "nessun gruppo conosciuto come %s",
         "age": "statistiche di %d h %d min fa",
+        "as_of": "dati del %s UTC",
     },
     "pt": {
         "board_messages": "Grupos mais ativos da semana",
@@ -93,6 +95,7 @@ PHRASES = {
         "no_handle": "indique um grupo pelo nome de usuário, como @grupo",
         "unknown_group": "nenhum grupo conhecido como %s",
         "age": "estatísticas de %d h %d min atrás",
+        "as_of": "dados de %s UTC",
     },
 }
 
@@ -130,7 +133,12 @@ def board_value_text(board: Column, value: Column, mean_vote: Column, n_votes: C
 
 
 def render_leaderboard_pages(published: DataFrame, size: int = 10) -> DataFrame:
-    """One text per (board, lang, page) of a published snapshot; every group lands on exactly one page."""
+    """One text per (board, lang, page) of a published snapshot; every group lands on exactly one page.
+
+    The heading tells when the board was computed. Groups are marked as new or
+    as for adults where ``published`` has the columns of ``with_badges``.
+    """
+    badges = [F.when(F.col(flag), phrase(name, F.col("lang"))) for flag, name in (("is_new", "new"), ("is_nsfw", "adult")) if flag in published.columns]
     part = Window.partitionBy("board", "lang")
     positioned = published.withColumn(
         "_pos", F.row_number().over(part.orderBy(F.col("rank"), F.col("group_id")))
@@ -141,19 +149,27 @@ def render_leaderboard_pages(published: DataFrame, size: int = 10) -> DataFrame:
         F.ceil(F.col("_n") / F.lit(size)).cast("int").alias("n_pages"),
         F.struct(
             F.col("_pos").alias("pos"),
-            fmt(
-                "%d. %s - %s", F.col("rank"), safe_title(F.col("title"), F.col("group_id")),
-                board_value_text(F.col("board"), F.col("value"), F.col("mean_vote"), F.col("n_votes")),
+            F.concat_ws(
+                ", ",
+                fmt(
+                    "%d. %s - %s", F.col("rank"), safe_title(F.col("title"), F.col("group_id")),
+                    board_value_text(F.col("board"), F.col("value"), F.col("mean_vote"), F.col("n_votes")),
+                ),
+                *badges,
             ).alias("line"),
         ).alias("_l"),
+        "computed_at",
+    )
+    pages = lines.groupBy("board", "lang", "page", "n_pages").agg(
+        F.sort_array(F.collect_list("_l")).alias("_ls"), F.max("computed_at").alias("_at")
     )
-    pages = lines.groupBy("board", "lang", "page", "n_pages").agg(F.sort_array(F.collect_list("_l")).alias("_ls"))
     head = fmt(
-        "%s (%s)",
+        "%s (%s, %s)",
         F.when(F.col("board") == "messages", phrase("board_messages", F.col("lang")))
         .when(F.col("board") == "members", phrase("board_members", F.col("lang")))
         .otherwise(phrase("board_votes", F.col("lang"))),
         fmt(phrase("page", F.col("lang")), F.col("page"), F.col("n_pages")),
+        fmt(phrase("as_of", F.col("lang")), F.date_format("_at", "yyyy-MM-dd HH:mm")),
     )
     body = F.array_join(F.transform("_ls", lambda x: x["line"]), "\n")
     return pages.select("board", "lang", "page", "n_pages", F.concat_ws("\n", head, body).alias("text"))
@@ -197,20 +213,23 @@ def group_digest_text(digest: DataFrame, top_users: DataFrame, users_ref: DataFr
     return j.select("group_id", lang.alias("lang"), text.alias("text"))
 
 
-def user_digest_text(digest: DataFrame) -> DataFrame:
-    """One text per personal digest row in the user's language."""
-    lang = template_language(F.col("lang"))
+def group_lines(lang: Column) -> Column:
+    """A line for each of a user's ``groups``: messages and the user's rank there."""
     lines = F.transform(
         F.coalesce(F.col("groups"), F.array()),
-        lambda g: fmt(
-            "%s: %d (%s %d)", safe_title(g["title"], g["group_id"]), g["n_messages"], phrase("rank", lang), g["rank"]
-        ),
+        lambda g: fmt("%s: %d (%s %d)", safe_title(g["title"], g["group_id"]), g["n_messages"], phrase("rank", lang), g["rank"]),
     )
+    return F.array_join(lines, "\n")
+
+
+def user_digest_text(digest: DataFrame) -> DataFrame:
+    """One text per personal digest row in the user's language."""
+    lang = template_language(F.col("lang"))
     text = F.concat_ws(
         "\n",
         fmt(phrase("you_head", lang), F.coalesce(F.col("name"), F.col("user_id").cast("string"))),
         fmt(phrase("you_totals", lang), F.col("n_messages"), F.col("n_groups"), F.col("global_rank")),
-        F.array_join(lines, "\n"),
+        group_lines(lang),
     )
     return digest.select("user_id", lang.alias("lang"), text.alias("text"))
 
@@ -253,7 +272,7 @@ def status_cards(profile: DataFrame, supergroups: DataFrame, supergroups_ref: Da
         "\n",
         fmt(phrase("user_card", ulang), F.col("user_id")),
         F.when(F.col("n_messages").isNull(), phrase("inactive", ulang)).otherwise(
-            fmt(phrase("you_totals", ulang), F.col("n_messages"), F.col("n_groups"), F.col("global_rank"))
+            F.concat_ws("\n", fmt(phrase("you_totals", ulang), F.col("n_messages"), F.col("n_groups"), F.col("global_rank")), group_lines(ulang))
         ),
     )
     user_cards = u.select(
@@ -265,8 +284,10 @@ def status_cards(profile: DataFrame, supergroups: DataFrame, supergroups_ref: Da
     )
     vlang = template_language(F.col("lang"))
     stars = F.when(F.col("vote").between(1, 5), F.repeat(F.lit("*"), F.col("vote").cast("int"))).otherwise(F.col("vote").cast("string"))
-    vote_text = fmt(
-        phrase("vote_card", vlang), safe_title(F.col("title"), F.col("group_id")), stars, F.date_format("vote_date", "yyyy-MM-dd")
+    title = safe_title(F.col("title"), F.col("group_id"))
+    day = F.coalesce(F.date_format("vote_date", "yyyy-MM-dd"), F.lit("-"))
+    vote_text = F.when(F.col("vote").isNull(), fmt("%s: %s", title, phrase("no_vote", vlang))).otherwise(
+        fmt(phrase("vote_card", vlang), title, stars, day)
     )
     vote_cards = v.select(
         F.lit("vote_status").alias("card"), F.col("user_id").alias("entity_id"), F.col("group_id"), vlang.alias("lang"),

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatrank.functions.timeutil import DEFAULT_AS_OF, ts_lit
-from chatrank.operators import digests, maintenance, profiles, render, routing, users
-from chatrank.operators.users import top_users_per_group
+from chatrank.operators import activity, digests, maintenance, profiles, render, routing, users
+from chatrank.operators.boards import with_badges
 from chatrank.session import run_dir
 from chatrank.sources import sinks
 from chatrank.sources.tables import Tables
@@ -69,7 +69,7 @@ def render_leaderboard_pages(spark: SparkSession, tables_dir: str, as_of=DEFAULT
     """Display text of every page of every board and region."""
     t = Tables(spark, tables_dir)
     rows = profiles.leaderboard_rows(t.messages, t.members, t.votes, t.supergroups, t.supergroups_ref, as_of, m)
-    return render.render_leaderboard_pages(rows)
+    return render.render_leaderboard_pages(with_badges(rows.join(t.supergroups.select("group_id", "nsfw", "joined_the_bot"), "group_id", "left"), as_of))
 
 
 def render_status_cards(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, m: int = 10) -> DataFrame:
@@ -93,8 +93,9 @@ def user_week_stats_snapshot(spark: SparkSession, tables_dir: str, as_of=DEFAULT
 def send_group_digests(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, k: int = 10, root: str | None = None) -> DataFrame:
     """Write the weekly group-digest outbox for ``as_of`` (a rerun replaces it) and return its rows."""
     t = Tables(spark, tables_dir)
-    digest = digests.group_weekly_digest(t.messages, t.members, t.votes, t.supergroups, as_of)
-    tops = top_users_per_group(t.messages, as_of, k)
+    counts = sinks.stored(activity.group_user_period_counts(t.messages, as_of), "sender_counts")
+    digest = digests.group_weekly_digest(t.messages, t.members, t.votes, t.supergroups, as_of, sender_counts=counts)
+    tops = users.busiest_senders(counts.where("n_trailing > 0").select("group_id", "user_id", F.col("n_trailing").alias("n_messages")), k)
     texts = render.group_digest_text(digest, tops, t.users_ref, t.supergroups_ref)
     return sinks.write_outbox(texts.select("group_id", "lang", "text"), _root(spark, root, "outbox"), "group_digests", as_of)
 

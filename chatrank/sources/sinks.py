@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatrank.functions.timeutil import to_datetime, ts_lit
+from chatrank.session import run_dir
 
 MANIFEST = "_manifest"
 
@@ -40,6 +41,13 @@ def read_optional(spark: SparkSession, path: str, schema=None) -> DataFrame | No
         return None
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """The same rows, written once below the session's shared folder and read back, for results that several steps need."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_snapshot(
     df: DataFrame,
     root: str,

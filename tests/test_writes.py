@@ -4,8 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from chatrank.operators import render
 from chatrank.plans import publish
 from chatrank.sources import sinks
+from chatrank.sources.tables import Tables
 
 
 def test_outbox_rerun_replaces(spark, sf0001, tmp_path):
@@ -82,3 +84,34 @@ def test_outbox_rerun_without_rows_leaves_none(spark, tmp_path):
     assert sinks.write_outbox(spark.createDataFrame([], schema), root, "notes", "2025-02-09").count() == 0
     assert sinks.read_outbox(spark, root, "notes", "2025-02-09", schema).count() == 0
     assert sinks.read_outbox(spark, root, "notes", "2025-02-16", schema).count() == 1
+
+
+def test_pages_show_badges_and_the_time_of_the_data(spark):
+    row = "SELECT 'messages' board, '{lang}' lang, {g}L group_id, {g} rank, 5.0D value, 0D mean_vote, 0L n_votes, 'Cats' title, " \
+          "TIMESTAMP'2025-02-09 12:00:00' computed_at, {new} is_new, {adult} is_nsfw"
+    parts = [row.format(lang="en", g=1, new=True, adult=True), row.format(lang="en", g=2, new=False, adult=False),
+             row.format(lang="it", g=1, new=True, adult=False)]
+    pages = {r.lang: r.text.split("\n") for r in render.render_leaderboard_pages(spark.sql(" UNION ALL ".join(parts))).collect()}
+    assert "as of 2025-02-09 12:00 UTC" in pages["en"][0] and "dati del 2025-02-09 12:00 UTC" in pages["it"][0]
+    assert pages["en"][1].endswith(", new, adult") and pages["en"][2] == "2. Cats - 5" and pages["it"][1].endswith(", nuovo")
+
+
+def test_status_cards_cover_everyone(spark, sf0001):
+    t = Tables(spark, sf0001)
+    cards = publish.render_status_cards(spark, sf0001).collect()
+    assert all(r.text for r in cards)
+    kinds = {k: [r for r in cards if r.card == k] for k in ("group_rank", "user_summary", "vote_status")}
+    assert [len(v) for v in kinds.values()] == [t.supergroups.count(), t.users.count(), t.votes.count()]
+    stats = {r.user_id: r for r in publish.user_week_stats(spark, sf0001).collect()}
+    assert stats
+    for card in kinds["user_summary"]:
+        lines = card.text.split("\n")
+        assert len(lines) == (2 + len(stats[card.entity_id].groups) if card.entity_id in stats else 2)
+
+
+def test_a_cancelled_vote_has_a_card(spark, sf0001):
+    t = Tables(spark, sf0001)
+    votes = spark.createDataFrame([(7, -5, None, None)], t.votes.schema)
+    profile, stats = publish.group_rank_profile(spark, sf0001), publish.user_week_stats(spark, sf0001)
+    cards = render.status_cards(profile, t.supergroups, t.supergroups_ref, stats, t.users, votes)
+    assert [r.text for r in cards.where("card = 'vote_status'").collect()] == ["-5: no vote yet"]
