@@ -9,13 +9,16 @@ merge. The trees of all new words of a batch are advanced together in numpy.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import re
+import sys
 import unicodedata
 
 import numpy as np
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from chatrank.llm.merges import NEVER, NOT_SPACE, SPACE, Merges
 from chatrank.llm.rows import map_texts
@@ -25,6 +28,10 @@ from chatrank.llm.rows import map_texts
 WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+|\n")
 BREAK = "\n"
 
+#: The same normal form and words as the ``tokenizers`` library makes them.
+LIBRARY_FORM = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+LIBRARY_WORDS = pre_tokenizers.Split(Regex(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"), "removed", invert=True)
+
 #: Encoded chunks of text that a task remembers, and the length from which a chunk is not worth remembering.
 REMEMBERED = 400_000
 LONG_CHUNK = 64
@@ -33,6 +40,18 @@ LONG_CHUNK = 64
 TREES = 8192
 
 
+@functools.cache
+def newer_characters() -> re.Pattern:
+    """Characters that this Python's Unicode tables do not have.
+
+    Each library knows another version of Unicode, so for these alone they may
+    disagree on what is a letter and what its small form is.
+    """
+    known = [unicodedata.category(chr(c)) != "Cn" for c in range(sys.maxunicode + 1)]
+    edges = np.flatnonzero(np.diff(np.array([True, *known, True], np.int8)))
+    return re.compile("[" + "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in edges.reshape(-1, 2).tolist()) + "]")
+
+
 def merge_words(symbols: np.ndarray, lengths: np.ndarray, merges: Merges) -> tuple[np.ndarray, np.ndarray]:
     """Apply the merge rules to words that lie one after another in ``symbols``; returns the same for the result."""
     starts = np.cumsum(lengths) - lengths
@@ -124,9 +143,23 @@ class WordCoder:
             return chunk.lower()
         return "".join([c.lower() for c in unicodedata.normalize("NFC", chunk)])  # a final sigma stays as it is
 
+    def _words(self, chunks: list[str]) -> list[str]:
+        """The words of all chunks, with a line break after each chunk."""
+        text = BREAK.join(map(self._normalised, chunks)) + BREAK
+        if text.isascii() or not newer_characters().search(text):
+            return WORD.findall(text)
+        words = []
+        for chunk in chunks:
+            if newer_characters().search(chunk):
+                words += [word for word, _ in LIBRARY_WORDS.pre_tokenize_str(LIBRARY_FORM.normalize_str(chunk))]
+            else:
+                words += WORD.findall(self._normalised(chunk))
+            words.append(BREAK)
+        return words
+
     def encode_plain(self, chunks: list[str]) -> list[list[int]]:
         """Token numbers of each chunk, special tokens read as ordinary text."""
-        words = WORD.findall(BREAK.join(map(self._normalised, chunks)) + BREAK)
+        words = self._words(chunks)
         raw = [w.encode("utf-8", "surrogatepass") for w in words]
         lengths = np.fromiter(map(len, raw), np.int64, len(raw))
         codes = np.frombuffer(b"".join(raw), np.uint8)

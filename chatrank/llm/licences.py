@@ -113,6 +113,21 @@ PARTS = [
     ("CC0-1.0", "CC0-1.0", "Statement of Purpose", "this CC0 or use of the Work."),
 ]
 
+#: The Affero licence is the GNU General Public License, version 3, under its own name and with this section 13.
+AFFERO_SECTION = (
+    "13. Remote Network Interaction; Use with the GNU General Public License. "
+    "Notwithstanding any other provision of this License, if you modify the Program, your modified version must prominently offer "
+    "all users interacting with it remotely through a computer network (if your version supports such interaction) an opportunity "
+    "to receive the Corresponding Source of your version by providing access to the Corresponding Source from a network server at "
+    "no charge, through some standard or customary means of facilitating copying of software. This Corresponding Source shall "
+    "include the Corresponding Source for any work covered by version 3 of the GNU General Public License that is incorporated "
+    "pursuant to the following paragraph. "
+    "Notwithstanding any other provision of this License, you have permission to link or combine any covered work with a work "
+    "licensed under version 3 of the GNU General Public License into a single combined work, and to convey the resulting work. The "
+    "terms of this License will continue to apply to the part which is the covered work, but the work with which it is combined "
+    "will remain governed by version 3 of the GNU General Public License."
+)
+
 GNU_HEADER = (
     "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} as published "
     "by the Free Software Foundation; {version}. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY "
@@ -173,6 +188,13 @@ HOLDER = re.compile(
 )
 
 
+def affero_terms(terms: str) -> str:
+    """The terms of the Affero licence, made from those of the GNU General Public License, version 3."""
+    before, after = re.split(r"13\. Use with.*?(?=14\. Revised)", terms, maxsplit=1, flags=re.DOTALL)
+    before, after = (re.sub(r"\bGNU(?=\s+General)", "GNU Affero", part) for part in (before, after))
+    return f"{before}{AFFERO_SECTION}\n\n{after}"
+
+
 def known_texts() -> list[tuple[str, str]]:
     """Notices, file headers and complete licences with their SPDX identifiers."""
     out = KNOWN + HEADERS
@@ -188,7 +210,10 @@ def known_texts() -> list[tuple[str, str]]:
     for licence, name, first, last in PARTS:
         text = resources.files("chatrank.llm").joinpath("licence_texts", f"{name}.txt").read_text(encoding="utf-8")
         begin, end = (r"\s+".join(map(re.escape, words.split())) for words in (first, last))
-        out.append((licence, re.search(f"{begin}.*?{end}", text, re.DOTALL)[0]))
+        terms = re.search(f"{begin}.*?{end}", text, re.DOTALL)[0]
+        out.append((licence, terms))
+        if licence == "GPL-3.0-only":
+            out.append(("AGPL-3.0-only", affero_terms(terms)))
     return out
 
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from pathlib import Path
 
 import numpy as np
@@ -217,6 +218,9 @@ def test_complete_licences_and_file_headers(spark):
     bsd = licences.BSD_CONDITIONS.format("1. ", "2. ") + "\n" + licences.BSD_NAMES.format("3. ").replace("the copyright holder", "Some Firm")
     cases += [("BSD-3-Clause", bsd + "\n\n" + licences.BSD_DISCLAIMER.replace("COPYRIGHT HOLDERS AND CONTRIBUTORS", "AUTHORS"))]
     cases += [("BSD-2-Clause", licences.BSD_CONDITIONS.format("* ", "* ") + "\n" + licences.BSD_DISCLAIMER)]
+    affero = licences.affero_terms((folder / "GPL-3.0.txt").read_text())
+    affero = affero.replace(licences.AFFERO_SECTION, textwrap.fill(licences.AFFERO_SECTION, 72))
+    cases += [("AGPL-3.0-only", "A made-up introduction.\n\n" + affero)]
     cases += [("Apache-2.0", APACHE_HEADER), ("GPL-2.0-or-later", GPL_HEADER)]
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
     found = {r.doc_id: r.licences for r in licences.licensed_documents(docs).collect()}
@@ -253,3 +257,11 @@ def test_near_copies_go_row_by_row(spark):
     rows = [(None, LINE), (None, other), (7, LINE), (7, LINE), (7, other), (8, other), (9, LINE)]
     kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(None, LINE), (None, other), (7, LINE), (7, other)], key=str)
+
+
+def test_words_follow_the_library_for_new_characters():
+    """Letters, capitals and digits that came with late Unicode versions, one at a time and beside known ones."""
+    library, coder = Tokenizer.from_str(CODER), bpe.WordCoder(CODER)
+    texts = [f"Ab{chr(c)}é 7{chr(c)}" for a, b in ((0x1C80, 0x1C90), (0xA7C0, 0xA7F8), (0x10D40, 0x10D90), (0x323A0, 0x323C0)) for c in range(a, b)]
+    texts.append(" ".join(texts))
+    assert [n for n, _ in coder.round_trip(texts)] == [" ".join(map(str, e.ids)) for e in library.encode_batch(texts, add_special_tokens=False)]
