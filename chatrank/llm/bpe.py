@@ -9,10 +9,8 @@ merge. The trees of all new words of a batch are advanced together in numpy.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import re
-import sys
 import unicodedata
 
 import numpy as np
@@ -40,18 +38,6 @@ LONG_CHUNK = 64
 TREES = 8192
 
 
-@functools.cache
-def newer_characters() -> re.Pattern:
-    """Characters that this Python's Unicode tables do not have.
-
-    Each library knows another version of Unicode, so for these alone they may
-    disagree on what is a letter and what its small form is.
-    """
-    known = [unicodedata.category(chr(c)) != "Cn" for c in range(sys.maxunicode + 1)]
-    edges = np.flatnonzero(np.diff(np.array([True, *known, True], np.int8)))
-    return re.compile("[" + "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in edges.reshape(-1, 2).tolist()) + "]")
-
-
 def merge_words(symbols: np.ndarray, lengths: np.ndarray, merges: Merges) -> tuple[np.ndarray, np.ndarray]:
     """Apply the merge rules to words that lie one after another in ``symbols``; returns the same for the result."""
     starts = np.cumsum(lengths) - lengths
@@ -130,6 +116,7 @@ class WordCoder:
         self.digits = {n: str(n) for n in self.merges.token}
         self.numbers: dict[str, str] = {}
         self.decoded: dict[str, str] = {}
+        self.familiar: set[str] = set()
 
     def chunks(self, text: str) -> list[str]:
         """The runs of the text without white space."""
@@ -144,13 +131,21 @@ class WordCoder:
         return "".join([c.lower() for c in unicodedata.normalize("NFC", chunk)])  # a final sigma stays as it is
 
     def _words(self, chunks: list[str]) -> list[str]:
-        """The words of all chunks, with a line break after each chunk."""
+        """The words of all chunks, with a line break after each chunk.
+
+        Python and the tokenizers know different versions of Unicode. They may
+        disagree on what is a letter, and on its small form, for characters
+        that Python's tables don't have; chunks with these are cut by the library.
+        """
         text = BREAK.join(map(self._normalised, chunks)) + BREAK
-        if text.isascii() or not newer_characters().search(text):
+        unseen = set(text) - self.familiar
+        newer = {c for c in unseen if unicodedata.category(c) == "Cn"}
+        self.familiar |= unseen - newer
+        if not newer:
             return WORD.findall(text)
         words = []
         for chunk in chunks:
-            if newer_characters().search(chunk):
+            if not newer.isdisjoint(chunk):
                 words += [word for word, _ in LIBRARY_WORDS.pre_tokenize_str(LIBRARY_FORM.normalize_str(chunk))]
             else:
                 words += WORD.findall(self._normalised(chunk))
