@@ -10,6 +10,7 @@ from chatrank.operators import maintenance, moderation, routing
 from chatrank.plans import streams
 from chatrank.sources import schemas, sinks
 from chatrank.sources.tables import Tables
+from chatrank.streaming import feed
 from chatrank.streaming.board import LiveLeaderboard
 
 
@@ -128,3 +129,13 @@ def test_live_board_after_a_restart(spark, sf0001, tmp_path):
         t.messages.where(F.pmod(F.xxhash64("msg_id"), F.lit(3)) == part).repartition(2).write.mode("append").parquet(folder + "/messages.parquet")
         found = streams.live_leaderboard(spark, folder, files_per_batch=1, root=root)
     assert rows(found) == rows(streams.live_leaderboard(spark, sf0001))
+
+
+def test_a_long_backlog_takes_few_micro_batches(spark, sf0001, tmp_path):
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "run")
+    t = Tables(spark, sf0001)
+    t.supergroups.write.parquet(folder + "/supergroups.parquet")
+    t.messages.repartition(40).write.parquet(folder + "/messages.parquet")
+    found = streams.live_leaderboard(spark, folder, root=root)
+    assert rows(found) == rows(streams.live_leaderboard(spark, sf0001))
+    assert 1 < len([b for b in os.listdir(root + "/checkpoint/commits") if b.isdigit()]) <= feed.BACKLOG_BATCHES
