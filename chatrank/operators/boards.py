@@ -48,24 +48,25 @@ def active_users_leaderboard(messages: DataFrame, supergroups: DataFrame, as_of=
     return rank_desc(board, "n_users", "lang").select("group_id", "lang", "n_users", "rank")
 
 
-# Relative standard deviation of the group-level sketch. Each group's
-# HyperLogLog++ buffer is about 12 KiB at this setting (2^14 registers): exact
-# enough below 20 senders, and still a fixed size per group however large.
-GROUP_SKETCH_RSD = 0.01
+# Accuracy of the group-level sketch: 2^14 registers, a relative standard
+# deviation under 1%. A group with few senders has a sketch of a few bytes.
+GROUP_SKETCH_LOG2 = 14
 # Regions are few, so the region-level sketch can afford a finer setting.
 REGION_SKETCH_RSD = 0.005
 
 
-def active_users_leaderboard_approx(messages: DataFrame, supergroups: DataFrame, as_of=DEFAULT_AS_OF, rsd: float = GROUP_SKETCH_RSD) -> DataFrame:
+def active_users_leaderboard_approx(messages: DataFrame, supergroups: DataFrame, as_of=DEFAULT_AS_OF, log2_registers: int = GROUP_SKETCH_LOG2) -> DataFrame:
     """Like ``active_users_leaderboard`` (trailing week) with sketched distinct counts.
 
-    ``approx_count_distinct`` merges fixed-size sketches in a single aggregation,
-    so no (group, sender) pairs are shuffled; the set of groups stays exact.
+    Sketches are merged in a single aggregation, so no (group, sender) pairs are
+    shuffled; the set of groups stays exact. Most groups have few senders, and
+    their sketches grow with these, unlike those of ``approx_count_distinct``,
+    which take 12 KiB a group from the start.
     """
     counts = (
         messages.where(in_period("message_date", "trailing", as_of))
         .groupBy("group_id")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("n_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_registers)).alias("n_users"))
     )
     board = counts.join(eligible_groups(supergroups, as_of).select("group_id", "lang"), "group_id", "inner")
     return rank_desc(board, "n_users", "lang").select("group_id", "lang", "n_users", "rank")

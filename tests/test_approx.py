@@ -43,3 +43,15 @@ def test_region_sketch_within_three_percent(spark, data_root):
     assert set(exact) == set(approx)
     for k, n in exact.items():
         assert abs(approx[k] - n) <= 0.03 * n
+
+
+def test_a_sketch_of_few_senders_holds_just_these(spark):
+    """Sketches that grow with a group's senders count some hundred exactly; those of a fixed size don't."""
+    from chatrank.operators import boards as operators
+    from chatrank.sources import schemas
+
+    sent = spark.range(40 * 300).selectExpr("id AS msg_id", "-1 - id % 40 AS group_id", "id * 7919 AS user_id", "TIMESTAMP '2025-02-08 00:00:00' AS message_date")
+    groups = [dict.fromkeys(schemas.SUPERGROUPS.fieldNames()) | {"group_id": -g, "lang": "en", "bot_inside": True} for g in range(1, 41)]
+    groups = spark.createDataFrame([tuple(g.values()) for g in groups], schemas.SUPERGROUPS)
+    found = operators.active_users_leaderboard_approx(sent, groups, "2025-02-09 12:00:00").collect()
+    assert [r.n_users for r in found] == [300] * 40
