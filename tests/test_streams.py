@@ -1,5 +1,8 @@
 """Streams read the whole feed in several micro-batches, restart once, and equal the batch results."""
 
+import datetime as dt
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +79,9 @@ def test_snapshot_lookup_by_key(spark, sf0001, tmp_path):
     keys = {r.group_id for r in wanted.collect()}
     found = sinks.lookup_latest(spark, root, "rank_profile", spark.createDataFrame([(k,) for k in keys] + [(1,)], "group_id long"), ["group_id"])
     assert {r.group_id for r in found.collect()} == keys
+
+
+@pytest.mark.parametrize("job", [streams.flood_filter_stream])
+def test_a_stream_holds_an_update_in_one_state_only(spark, sf0001, tmp_path, job):
+    job(spark, sf0001, files=2, root=str(tmp_path))
+    assert os.listdir(tmp_path / "checkpoint" / "state") == ["0"]
