@@ -81,7 +81,7 @@ def test_snapshot_lookup_by_key(spark, sf0001, tmp_path):
     assert {r.group_id for r in found.collect()} == keys
 
 
-@pytest.mark.parametrize("job", [streams.flood_filter_stream])
+@pytest.mark.parametrize("job", [streams.flood_filter_stream, streams.flood_windows_stream])
 def test_a_stream_holds_an_update_in_one_state_only(spark, sf0001, tmp_path, job):
     job(spark, sf0001, files=2, root=str(tmp_path))
     assert os.listdir(tmp_path / "checkpoint" / "state") == ["0"]
