@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from chatrank.operators import moderation, routing, sequential
 from chatrank.plans import streams
 from chatrank.sources import schemas
 from chatrank.sources.tables import Tables
+from chatrank.streaming import stateful
 
 
 def rows(df):
@@ -81,7 +83,23 @@ def test_snapshot_lookup_by_key(spark, sf0001, tmp_path):
     assert {r.group_id for r in found.collect()} == keys
 
 
-@pytest.mark.parametrize("job", [streams.flood_filter_stream, streams.flood_windows_stream])
+@pytest.mark.parametrize("job", [streams.flood_filter_stream, streams.quota_filter_stream, streams.flood_windows_stream])
 def test_a_stream_holds_an_update_in_one_state_only(spark, sf0001, tmp_path, job):
     job(spark, sf0001, files=2, root=str(tmp_path))
     assert os.listdir(tmp_path / "checkpoint" / "state") == ["0"]
+
+
+def test_quota_periods_last_over_micro_batches(spark, tmp_path):
+    """Made-up feedback and resets over five weeks, decided in unequal batches, one of them repeated."""
+    pick = random.Random(3)
+    hours = sorted(pick.randrange(5 * 7 * 24) for _ in range(600))
+    sent = [(pick.randrange(6), dt.datetime(2025, 1, 1) + dt.timedelta(hours=h), seq, pick.random() < 0.05) for seq, h in enumerate(hours)]
+    handler = stateful.Quota(str(tmp_path / "log"))
+    schema = "user_id long, ts timestamp, seq long, is_reset boolean"
+    cuts = sorted({0, 600, *(n for n in (40, 55, 200, 330, 500) if hours[n] != hours[n - 1])})
+    for number, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        for _ in range(1 + (number == 1)):
+            handler(spark.createDataFrame(sent[low:high], schema), number)
+    found = handler.decided(spark)
+    assert rows(found) == rows(sequential.quota_decisions(spark.createDataFrame(sent, schema)))
+    assert found.count() == sum(not reset for *_, reset in sent)
