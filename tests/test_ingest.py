@@ -139,3 +139,14 @@ def test_a_long_backlog_takes_few_micro_batches(spark, sf0001, tmp_path):
     found = streams.live_leaderboard(spark, folder, root=root)
     assert rows(found) == rows(streams.live_leaderboard(spark, sf0001))
     assert 1 < len([b for b in os.listdir(root + "/checkpoint/commits") if b.isdigit()]) <= feed.BACKLOG_BATCHES
+
+
+def test_the_write_path_reads_a_feed_of_many_files_in_few_micro_batches(spark, sf0001, tmp_path):
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "run")
+    os.makedirs(folder)
+    for name in schemas.STORED:
+        os.symlink(f"{sf0001}/{name}.parquet", f"{folder}/{name}.parquet")
+    Tables(spark, sf0001).updates.repartition(24).write.parquet(folder + "/updates.parquet")
+    found = rows(streams.ingest_updates(spark, folder, 1, root))
+    assert found == expected(Tables(spark, folder))["messages"]
+    assert 1 < len([b for b in os.listdir(root + "/checkpoint/commits") if b.isdigit()]) <= feed.BACKLOG_BATCHES
