@@ -59,7 +59,8 @@ def reject_banned_joins(updates: DataFrame, supergroups: DataFrame, bot_id: int
 
 def rejected_seqs(updates: DataFrame, supergroups: DataFrame, bot_id: int = BOT_ID) -> DataFrame:
     """The ``seq`` of every rejected bot-added update."""
-    return reject_banned_joins(updates, supergroups, bot_id).where("rejected").select("seq", "chat_id")
+    banned = supergroups.where(F.col("banned_until").isNotNull())
+    return reject_banned_joins(updates, banned, bot_id).where("rejected").select("seq", "chat_id")
 
 
 def dimension_updates(updates: DataFrame, supergroups: DataFrame, bot_id: int = BOT_ID) -> DataFrame:

@@ -28,6 +28,8 @@ KEPT, FLOOD, COPY = "kept", "flood", "copy"
 MESSAGE = ["msg_id", "group_id", "seq"]
 DECISIONS = "msg_id long, group_id long, user_id long, message_date timestamp, seq long, known boolean, decision string, day date, batch long"
 TABLES = ("supergroups", "supergroups_ref", "users", "users_ref")
+#: Keys of a micro-batch with at most this many updates may be broadcast. Larger ones are joined by a shuffle.
+FEW_UPDATES = 50_000
 
 
 def newest(decisions: DataFrame) -> DataFrame:
@@ -37,6 +39,11 @@ def newest(decisions: DataFrame) -> DataFrame:
     return decisions.groupBy(*MESSAGE).agg(last).select(*MESSAGE, "last.*")
 
 
+def beside(keys: DataFrame, many: bool) -> DataFrame:
+    """Keys of a batch as the right side of a join, which passes them through Spark's driver only if they are few."""
+    return keys.hint("merge") if many else keys
+
+
 class Ingest:
     """Handles one micro-batch of updates at a time.
 
@@ -57,11 +64,12 @@ class Ingest:
         number = F.lit(batch_id).cast("long").alias("batch")
         sinks.write_partitions(updates.select("*", F.to_date("ts").alias("day"), number), self.raw, ["day", "batch"])
 
+        many = updates.count() > FEW_UPDATES
         log = self._log(spark).where(F.col("batch") < batch_id)
-        new = self._new_messages(updates, log).persist()
+        new = self._new_messages(updates, log, many).persist()
         days = self._days(new)
         if days:
-            again = self._decided(new, log.where(F.col("day").isin(days)))
+            again = self._decided(new, log.where(F.col("day").isin(days)), many)
             rows = again.select(*MESSAGE, "user_id", "message_date", "known", "decision", F.to_date("message_date").alias("day"), number)
             sinks.write_partitions(rows, self.decisions, ["day", "batch"])
         new.unpersist()
@@ -71,20 +79,20 @@ class Ingest:
         log = sinks.read_optional(spark, self.decisions, DECISIONS)
         return spark.createDataFrame([], DECISIONS) if log is None else log
 
-    def _new_messages(self, updates: DataFrame, log: DataFrame) -> DataFrame:
+    def _new_messages(self, updates: DataFrame, log: DataFrame, many: bool) -> DataFrame:
         """The batch's messages that no earlier copy stands for, and as copies the stored ones that they come before.
 
         Both logs of keys are narrowed to the keys of the batch, the small side.
         """
         key = ["msg_id", "group_id"]
         fresh = routing.message_candidates(updates, self.stored["supergroups"], self.bot_id)
-        keys = fresh.select(*key)
+        keys = beside(fresh.select(*key), many)
         known = self.stored["messages"].select(*key).join(keys, key, "left_semi").distinct().withColumn("known", F.lit(True))
         valid = newest(log.join(keys, key, "left_semi")).where(F.col("decision") != COPY)
         before = valid.select(*key, F.struct("message_date", "seq", "user_id").alias("was"))
         now = F.struct("message_date", "seq", "user_id")
-        first = fresh.join(before, key, "left").where(F.col("was").isNull() | (F.struct("message_date", "seq") < F.struct("was.message_date", "was.seq")))
-        first = first.join(known, key, "left").withColumn("known", F.coalesce("known", F.lit(False)))
+        first = fresh.join(beside(before, many), key, "left").where(F.col("was").isNull() | (F.struct("message_date", "seq") < F.struct("was.message_date", "was.seq")))
+        first = first.join(beside(known, many), key, "left").withColumn("known", F.coalesce("known", F.lit(False)))
         none = F.lit(None).cast("string")
         both = F.array(F.struct(now.alias("m"), none.alias("decision")), F.struct(F.col("was").alias("m"), F.lit(COPY).alias("decision")))
         rows = first.select(*key, "known", F.explode(both).alias("r")).where("r.m IS NOT NULL")
@@ -100,13 +108,13 @@ class Ingest:
         days = new.where("window IS NOT NULL").select(F.explode(F.sequence(F.to_date(start), F.to_date(end))).alias("day"))
         return [r.day for r in days.distinct().collect()]
 
-    def _decided(self, new: DataFrame, log: DataFrame) -> DataFrame:
+    def _decided(self, new: DataFrame, log: DataFrame, many: bool) -> DataFrame:
         """Decide the flood windows of the new messages over all their messages; returns what differs from the log."""
         place = ["group_id", "sender", "window"]
         sender = F.xxhash64("user_id").alias("sender")  # never NULL, so that it joins
         windows = new.select("group_id", sender, "window").distinct()
-        theirs = log.select("*", sender, self._window("message_date")).join(windows, place, "left_semi")
-        stored = newest(theirs.drop("sender", "window")).join(new.select(*MESSAGE), MESSAGE, "left_anti").where(F.col("decision") != COPY)
+        theirs = log.select("*", sender, self._window("message_date")).join(beside(windows, many), place, "left_semi")
+        stored = newest(theirs.drop("sender", "window")).join(beside(new.select(*MESSAGE), many), MESSAGE, "left_anti").where(F.col("decision") != COPY)
         valid = stored.unionByName(new.where("decision IS NULL").drop("window"))
         flagged = moderation.flood_flags(valid, self.rules)
         decided = flagged.withColumn("now", F.when(F.col("_kept"), F.lit(KEPT)).otherwise(F.lit(FLOOD)))

@@ -10,8 +10,9 @@ from chatrank.operators import maintenance, moderation, routing
 from chatrank.plans import streams
 from chatrank.sources import schemas, sinks
 from chatrank.sources.tables import Tables
-from chatrank.streaming import feed
+from chatrank.streaming import feed, ingest
 from chatrank.streaming.board import LiveLeaderboard
+from tests.test_plans import plan_text
 
 
 def rows(df):
@@ -150,3 +151,22 @@ def test_the_write_path_reads_a_feed_of_many_files_in_few_micro_batches(spark, s
     found = rows(streams.ingest_updates(spark, folder, 1, root))
     assert found == expected(Tables(spark, folder))["messages"]
     assert 1 < len([b for b in os.listdir(root + "/checkpoint/commits") if b.isdigit()]) <= feed.BACKLOG_BATCHES
+
+
+@pytest.mark.parametrize("few", [10, 1_000_000])
+def test_only_a_small_batch_broadcasts_its_keys(spark, sf0001, tmp_path, monkeypatch, few):
+    plans, write = [], sinks.write_partitions
+
+    def noted(df, *args):
+        write(df, *args)
+        plans.append(plan_text(df))
+
+    monkeypatch.setattr(sinks, "write_partitions", noted)
+    monkeypatch.setattr(ingest, "FEW_UPDATES", few, raising=False)
+    t = Tables(spark, sf0001)
+    handler = ingest.Ingest(str(tmp_path), {n: t[n] for n in schemas.STORED})
+    for part in (0, 1):
+        handler(t.updates.where(F.pmod("seq", F.lit(2)) == part), part)
+    assert rows(handler.messages(spark)) == expected(t)["messages"]
+    joined = [line for plan in plans for line in plan.splitlines() if "Join [msg_id" in line or "Join [group_id" in line]
+    assert joined and any("BroadcastHashJoin" in line for line in joined) == (few > 10)
